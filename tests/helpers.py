@@ -30,7 +30,7 @@ def _norm(v):
             return None
         if v == 0:
             return 0.0
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, bool):
         return int(v)
     if isinstance(v, dt.datetime):
@@ -50,16 +50,41 @@ def rows_of_duck(con, sql):
     return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
+def _coarse(v):
+    if v is None:
+        return (0, 0)
+    if isinstance(v, float):
+        return (1, float(f"{v:.6g}"))
+    if isinstance(v, (int, str, dt.datetime, dt.date)):
+        return (1, v)
+    return (1, str(v))
+
+
+def _close(a, b):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
+
+
+def assert_rows_equal(got, want, ordered=False):
+    """Row multisets equal, doubles compared with a relative tolerance."""
+    assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
+    if not ordered:
+        got = sorted(got, key=lambda r: tuple(_coarse(v) for v in r))
+        want = sorted(want, key=lambda r: tuple(_coarse(v) for v in r))
+    bad = [(g, w) for g, w in zip(got, want) if len(g) != len(w) or not all(_close(a, b) for a, b in zip(g, w))]
+    if bad:
+        g_c, w_c = Counter(got), Counter(want)
+        missing = list((w_c - g_c).elements())[:3]
+        extra = list((g_c - w_c).elements())[:3]
+        raise AssertionError(f"{len(bad)} rows differ; first {bad[:2]}; missing {missing}; extra {extra}")
+
+
 def assert_same_rows(spark_df, con, sql, ordered=False):
     got = rows_of_spark(spark_df)
     want = rows_of_duck(con, sql)
     cols = con.execute(sql).description
     assert [c[0] for c in cols] == spark_df.columns, (spark_df.columns, [c[0] for c in cols])
-    if ordered:
-        assert got == want
-        return
-    g, w = Counter(got), Counter(want)
-    if g != w:
-        missing = list((w - g).elements())[:5]
-        extra = list((g - w).elements())[:5]
-        raise AssertionError(f"{len(got)} rows vs {len(want)} expected; missing {missing}; extra {extra}")
+    assert_rows_equal(got, want, ordered)
