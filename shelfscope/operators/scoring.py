@@ -167,3 +167,32 @@ def predicted_ranking(with_predictions: DataFrame, groups=("model_id",)) -> Data
     return score_ranks(
         with_predictions, "predicted_score", "pred_rank", "pred_decile", "pred_category_rank", list(groups)
     )
+
+
+def fit_growth_model(training: DataFrame, features=MODEL_FEATURES, label: str = "actual_score",
+                     reg_param: float = 0.0):
+    """Fit a linear regression of ``label`` on the declared model ``features``.
+
+    The default inputs are the feature table's model features; raw size
+    columns (pre-period sales, stores) are left out because a few very large
+    brands dominate them and the fit then generalises worse than the mean.
+
+    Uses ``pyspark.ml``: the normal equations are accumulated across the
+    cluster with a tree aggregate, so training scales with the cohort and
+    only the small coefficient vector reaches the driver. Returns a fitted
+    ``PipelineModel`` whose ``transform`` adds ``predicted_score``.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
+    regression = LinearRegression(
+        featuresCol="_features", labelCol=label, predictionCol="predicted_score", regParam=reg_param, solver="normal"
+    )
+    return Pipeline(stages=[assembler, regression]).fit(training.where(F.col(label).isNotNull()))
+
+
+def apply_model(df: DataFrame, model) -> DataFrame:
+    """Score every row with a fitted model (a ``Transformer``); adds ``predicted_score``."""
+    return model.transform(df).drop("_features")

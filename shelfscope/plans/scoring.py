@@ -192,3 +192,10 @@ def validation_frame(spark: SparkSession, data_dir: str, model_id: str = DEFAULT
         .select(*VALIDATION_COLUMNS)
         .orderBy(F.col("predicted_score").desc(), "category", "brand")
     )
+
+
+def growth_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a regression of the actual growth score on pre-period features and score the cohort."""
+    scored = _scored(spark, data_dir)
+    model = scoring.fit_growth_model(scored)
+    return scoring.apply_model(scored, model).select("brand", "category", "actual_score", "predicted_score")
