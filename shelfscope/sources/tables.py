@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfscope.sources import schemas
 
@@ -57,25 +58,39 @@ def read_purchase_lines(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, schema=schemas.PURCHASE_LINES)
 
 
-def read_market_sales_csv(spark: SparkSession, path: str, bad_records_path: str | None = None) -> DataFrame:
-    """Syndicated market sales from a CSV file with a header line.
-
-    The declared schema is enforced. Malformed lines are rejected, never loaded
-    half-parsed: with ``bad_records_path`` they are set aside there, otherwise
-    the read fails on the first one (``FAILFAST``).
-    """
+def _csv(spark: SparkSession, schema, mode: str, corrupt_column: str | None = None):
     reader = (
-        spark.read.schema(schemas.MARKET_SALES)
+        spark.read.schema(schema)
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("multiLine", True)
         .option("enforceSchema", False)
+        .option("mode", mode)
+    )
+    if corrupt_column:
+        reader = reader.option("columnNameOfCorruptRecord", corrupt_column)
+    return reader
+
+
+def read_market_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Syndicated market sales from a CSV file with a header line.
+
+    The declared schema is enforced and malformed lines (wrong number of
+    fields, a value that does not parse) are rejected rather than loaded;
+    ``market_sales_csv_rejects`` lists them.
+    """
+    return _csv(spark, schemas.MARKET_SALES, "DROPMALFORMED").csv(path)
+
+
+def market_sales_csv_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """Malformed lines of a market sales CSV: the raw text and whatever fields parsed."""
+    schema = T.StructType(schemas.MARKET_SALES.fields + [T.StructField("_corrupt_record", T.StringType())])
+    # Spark only filters on the corrupt-record column of parsed rows that are
+    # materialised first; the syndicated file is small.
+    parsed = _csv(spark, schema, "PERMISSIVE", "_corrupt_record").csv(path).persist()
+    return parsed.where(F.col("_corrupt_record").isNotNull()).select(
+        F.col("_corrupt_record").alias("line"), *[f.name for f in schemas.MARKET_SALES.fields]
     )
-    if bad_records_path:
-        reader = reader.option("mode", "DROPMALFORMED").option("badRecordsPath", bad_records_path)
-    else:
-        reader = reader.option("mode", "FAILFAST")
-    return reader.csv(path)
 
 
 def write_table(df: DataFrame, target: str, partition_by=None, mode: str = "overwrite") -> None:
