@@ -73,27 +73,22 @@ def penetration_base(
     """Distinct households that shopped in a store-week where the brand sold.
 
     One row per (brand, category, period) of ``brand_weeks``; ``tot_hhs`` is 0
-    for a brand sold only with an unknown store (NULL store matches nothing).
+    for a brand sold only with an unknown store (NULL store matches nothing,
+    so the left join keeps the brand with no household).
     """
-    brand_sets = (
-        brand_weeks.where(F.col("store_id").isNotNull())
-        .groupBy("brand", "category", period, "store_id")
-        .agg(F.collect_set("fis_week_id").alias("brand_weeks"))
+    brand_sets = brand_weeks.groupBy("brand", "category", period, "store_id").agg(
+        F.collect_set("fis_week_id").alias("brand_weeks")
     )
     household_sets = (
         household_weeks.where(F.col("store_id").isNotNull())
         .groupBy(period, "store_id", "hshd_id")
         .agg(F.collect_set("fis_week_id").alias("household_weeks"))
     )
-    reached = (
-        brand_sets.join(household_sets, [period, "store_id"])
-        .where(F.arrays_overlap("brand_weeks", "household_weeks"))
+    shared_week = F.arrays_overlap("brand_weeks", "household_weeks")
+    return (
+        brand_sets.join(household_sets, [period, "store_id"], "left")
         .groupBy("brand", "category", period)
-        .agg(F.count_distinct("hshd_id").alias("tot_hhs"))
-    )
-    brands = brand_weeks.select("brand", "category", period).distinct()
-    return brands.join(reached, ["brand", "category", period], "left").select(
-        "brand", "category", period, F.coalesce("tot_hhs", F.lit(0)).cast("bigint").alias("tot_hhs")
+        .agg(F.count_distinct(F.when(shared_week, F.col("hshd_id"))).alias("tot_hhs"))
     )
 
 
@@ -106,19 +101,18 @@ def approx_penetration_base(
         .groupBy(period, "fis_week_id", "store_id")
         .agg(F.hll_sketch_agg("hshd_id", lg_k).alias("households"))
     )
+    # Left join: a brand seen only with an unknown store keeps its row, with 0.
     reached = (
-        brand_weeks.where(F.col("store_id").isNotNull())
-        .select("brand", "category", period, "fis_week_id", "store_id")
-        .join(sketches, [period, "fis_week_id", "store_id"])
+        brand_weeks.select("brand", "category", period, "fis_week_id", "store_id")
+        .join(sketches, [period, "fis_week_id", "store_id"], "left")
         .groupBy("brand", "category", period)
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("households", True)).alias("approx_tot_hhs"))
+        .agg(F.hll_union_agg("households", True).alias("households"))
     )
-    brands = brand_weeks.select("brand", "category", period).distinct()
-    return brands.join(reached, ["brand", "category", period], "left").select(
+    return reached.select(
         "brand",
         "category",
         period,
-        F.coalesce(F.col("approx_tot_hhs").cast("double"), F.lit(0.0)).alias("approx_tot_hhs"),
+        F.coalesce(F.hll_sketch_estimate("households").cast("double"), F.lit(0.0)).alias("approx_tot_hhs"),
     )
 
 

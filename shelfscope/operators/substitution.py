@@ -23,7 +23,10 @@ basket) are grouped first; pairs are then generated once per distinct
 profile and weighted by its household count. A profile holds at most the
 brands of one category, so pair generation is bounded per profile and never
 grows with a household's number of baskets or lines, while the number of
-profiles grows far slower than the number of households.
+profiles grows far slower than the number of households. Brand and slice
+buyer counts come out of the same aggregate (as self-pairs and a NULL pair),
+and every later lookup is a window over one partitioning by slice, so the
+whole score is a single chain of shuffles with no join back to the input.
 """
 
 from __future__ import annotations
@@ -47,16 +50,6 @@ def substitution_input(baskets: DataFrame, universe: DataFrame) -> DataFrame:
     )
 
 
-def brand_buyers(purchases: DataFrame) -> DataFrame:
-    """Distinct buying households per slice and brand (``hshd_n``)."""
-    return purchases.groupBy(*SLICE, "brand").agg(F.count_distinct("hshd_id").alias("hshd_n"))
-
-
-def category_buyers(purchases: DataFrame) -> DataFrame:
-    """Distinct households buying any in-scope brand of the slice (``hshd_cat``)."""
-    return purchases.groupBy(*SLICE).agg(F.count_distinct("hshd_id").alias("hshd_cat"))
-
-
 def _ordered_pairs(brands: Column) -> Column:
     """All (x, y) with x before y in a sorted array of distinct brands."""
     return F.flatten(
@@ -70,86 +63,144 @@ def _ordered_pairs(brands: Column) -> Column:
     )
 
 
-def pair_counts(purchases: DataFrame) -> DataFrame:
-    """Households buying both brands, and buying both in one basket, per slice and pair.
+def household_profiles(purchases: DataFrame) -> DataFrame:
+    """Households grouped by purchase profile: (slice, brands, same_pairs, households).
 
-    One row per (slice, brand_x < brand_y) bought together by some household,
-    with ``hshd_xy`` and ``hshd_same``.
+    ``brands`` is the sorted set of brands the household bought in the
+    slice; ``same_pairs`` the sorted set of brand pairs it ever bought in one
+    basket. Both are bounded by the brands of a category, however many
+    baskets the household has.
     """
-    same_pairs = (
-        purchases.groupBy(*SLICE, "hshd_id", "transaction_fid")
-        .agg(F.array_sort(F.collect_set("brand")).alias("basket_brands"))
-        .where(F.size("basket_brands") >= 2)
-        .select(*SLICE, "hshd_id", F.explode(_ordered_pairs(F.col("basket_brands"))).alias("pair"))
-        .groupBy(*SLICE, "hshd_id")
-        .agg(F.array_sort(F.collect_set("pair")).alias("same_pairs"))
+    baskets = purchases.groupBy(*SLICE, "hshd_id", "transaction_fid").agg(
+        F.array_sort(F.collect_set("brand")).alias("basket_brands")
+    )
+    singles = F.transform(
+        "basket_brands", lambda b: F.struct(b.alias("brand_x"), F.lit(None).cast("string").alias("brand_y"))
+    )
+    items = baskets.select(
+        *SLICE, "hshd_id", F.explode(F.concat(singles, _ordered_pairs(F.col("basket_brands")))).alias("item")
+    )
+    single = F.col("item.brand_y").isNull()
+    households = items.groupBy(*SLICE, "hshd_id").agg(
+        F.array_sort(F.collect_set(F.when(single, F.col("item.brand_x")))).alias("brands"),
+        F.array_sort(F.collect_set(F.when(~single, F.col("item")))).alias("same_pairs"),
     )
-    profiles = (
-        purchases.groupBy(*SLICE, "hshd_id")
-        .agg(F.array_sort(F.collect_set("brand")).alias("brands"))
-        .where(F.size("brands") >= 2)
-        .join(same_pairs, [*SLICE, "hshd_id"], "left")
-        .groupBy(*SLICE, "brands", "same_pairs")
-        .agg(F.count("*").alias("households"))
+    return households.groupBy(*SLICE, "brands", "same_pairs").agg(F.count("*").alias("households"))
+
+
+def slice_counts(purchases: DataFrame) -> DataFrame:
+    """Household counts of a slice in one table, keyed by (slice, brand_x, brand_y).
+
+    * (x, y), x != y: ``hshd_xy`` households bought both, ``hshd_same`` of
+      them in one basket at least once (both orders present);
+    * (x, x): ``hshd_xy`` households bought x;
+    * (NULL, NULL): ``hshd_xy`` households bought any in-scope brand.
+
+    Every row comes from one exploded aggregate over household profiles,
+    each profile weighted by its number of households.
+    """
+    profiles = household_profiles(purchases)
+    pairs = _ordered_pairs(F.col("brands"))
+
+    def entry(x, y, same):
+        return F.struct(x.alias("x"), y.alias("y"), same.alias("same"))
+
+    entries = F.concat(
+        F.transform("brands", lambda b: entry(b, b, F.lit(False))),
+        F.transform(pairs, lambda p: entry(p["brand_x"], p["brand_y"], F.array_contains("same_pairs", p))),
+        F.transform(pairs, lambda p: entry(p["brand_y"], p["brand_x"], F.array_contains("same_pairs", p))),
+        F.array(entry(F.lit(None).cast("string"), F.lit(None).cast("string"), F.lit(False))),
     )
     return (
-        profiles.select(
-            *SLICE,
-            "households",
-            "same_pairs",
-            F.explode(_ordered_pairs(F.col("brands"))).alias("pair"),
-        )
-        .withColumn("together", F.coalesce(F.array_contains("same_pairs", F.col("pair")), F.lit(False)))
-        .groupBy(*SLICE, F.col("pair.brand_x").alias("brand_x"), F.col("pair.brand_y").alias("brand_y"))
+        profiles.select(*SLICE, "households", F.explode(entries).alias("e"))
+        .groupBy(*SLICE, F.col("e.x").alias("brand_x"), F.col("e.y").alias("brand_y"))
         .agg(
             F.sum("households").alias("hshd_xy"),
-            F.sum(F.when(F.col("together"), F.col("households")).otherwise(F.lit(0))).alias("hshd_same"),
+            F.sum(F.when(F.col("e.same"), F.col("households")).otherwise(F.lit(0))).alias("hshd_same"),
         )
     )
 
 
-def both_orders(pairs: DataFrame) -> DataFrame:
-    """Each (x, y) row plus its mirror (y, x)."""
-    values = [c for c in pairs.columns if c not in PAIR]
-    forward = pairs.select(*PAIR, *values)
-    mirrored = pairs.select(
-        *SLICE, F.col("brand_y").alias("brand_x"), F.col("brand_x").alias("brand_y"), *values
+def _is_pair() -> Column:
+    return F.col("brand_x").isNotNull() & (F.col("brand_x") != F.col("brand_y"))
+
+
+def brand_buyers(purchases: DataFrame) -> DataFrame:
+    """Distinct buying households per slice and brand (``hshd_n``)."""
+    return (
+        slice_counts(purchases)
+        .where(F.col("brand_x") == F.col("brand_y"))
+        .select(*SLICE, F.col("brand_x").alias("brand"), F.col("hshd_xy").alias("hshd_n"))
     )
-    return forward.unionByName(mirrored)
+
+
+def category_buyers(purchases: DataFrame) -> DataFrame:
+    """Distinct households buying any in-scope brand of the slice (``hshd_cat``)."""
+    return slice_counts(purchases).where(F.col("brand_x").isNull()).select(*SLICE, F.col("hshd_xy").alias("hshd_cat"))
 
 
 def cross_purchase_pairs(purchases: DataFrame) -> DataFrame:
     """Households that bought both brands of an ordered pair in the slice."""
-    return both_orders(pair_counts(purchases).select(*PAIR, "hshd_xy"))
+    return slice_counts(purchases).where(_is_pair()).select(*PAIR, "hshd_xy")
 
 
 def same_basket_pairs(purchases: DataFrame) -> DataFrame:
     """Households that bought both brands of an ordered pair in one basket at least once."""
-    return both_orders(pair_counts(purchases).where(F.col("hshd_same") > 0).select(*PAIR, "hshd_same"))
+    return slice_counts(purchases).where(_is_pair() & (F.col("hshd_same") > 0)).select(*PAIR, "hshd_same")
 
 
 def pair_contingency(purchases: DataFrame, min_xy: int = 1) -> DataFrame:
-    """Pairs with ``hshd_xy >= min_xy`` and the counts needed to score them."""
-    buyers = brand_buyers(purchases)
-    pairs = both_orders(pair_counts(purchases)).where(F.col("hshd_xy") >= min_xy)
-    bx = buyers.select(*SLICE, F.col("brand").alias("brand_x"), F.col("hshd_n").alias("hshd_x"))
-    by = buyers.select(*SLICE, F.col("brand").alias("brand_y"), F.col("hshd_n").alias("hshd_y"))
+    """Pairs with ``hshd_xy >= min_xy`` and the counts needed to score them.
+
+    The slice, brand_x and brand_y counts are read from the same count table
+    through windows, all satisfied by one hash partitioning on the slice: the
+    count table is shuffled once and never joined back to itself.
+    """
+    counts = slice_counts(purchases).repartition(*SLICE)
+    own = F.max(F.when(F.col("brand_x") == F.col("brand_y"), F.col("hshd_xy")))
+    category = F.max(F.when(F.col("brand_x").isNull(), F.col("hshd_xy")))
     return (
-        pairs.join(category_buyers(purchases), SLICE)
-        .join(bx, [*SLICE, "brand_x"])
-        .join(by, [*SLICE, "brand_y"])
+        counts.withColumn("hshd_cat", category.over(Window.partitionBy(*SLICE)))
+        .withColumn("hshd_x", own.over(Window.partitionBy(*SLICE, "brand_x")))
+        .withColumn("hshd_y", own.over(Window.partitionBy(*SLICE, "brand_y")))
+        .where(_is_pair() & (F.col("hshd_xy") >= min_xy))
         .select(
             *PAIR,
             F.col("hshd_xy").cast("bigint").alias("hshd_xy"),
-            "hshd_cat",
+            F.col("hshd_cat").cast("bigint").alias("hshd_cat"),
             F.col("hshd_same").cast("bigint").alias("hshd_same"),
-            "hshd_x",
-            "hshd_y",
+            F.col("hshd_x").cast("bigint").alias("hshd_x"),
+            F.col("hshd_y").cast("bigint").alias("hshd_y"),
             (F.col("hshd_xy") - F.col("hshd_same")).cast("bigint").alias("hshd_diff"),
         )
     )
 
 
+def pad_empty_slices(scores: DataFrame, grid: DataFrame) -> DataFrame:
+    """Adds one row per grid slice without a pair: NULL brands, every number 0.
+
+    Grid rows are unioned with the scores and kept only in slices where no
+    score row exists (a window over the slice), so the scores are computed
+    once and never joined back.
+    """
+    fill = []
+    for field in scores.schema.fields:
+        if field.name in SLICE:
+            continue
+        if field.name in ("brand_x", "brand_y"):
+            fill.append(F.lit(None).cast("string").alias(field.name))
+        else:
+            fill.append(F.lit(0).cast(field.dataType).alias(field.name))
+    padding = grid.select(*SLICE, *fill, F.lit(1).alias("_padding"))
+    combined = scores.withColumn("_padding", F.lit(0)).unionByName(padding)
+    only_padding = F.min("_padding").over(Window.partitionBy(*SLICE)) == 1
+    return (
+        combined.withColumn("_keep", (F.col("_padding") == 0) | only_padding)
+        .where("_keep")
+        .drop("_padding", "_keep")
+    )
+
+
 def pair_expectations(contingency: DataFrame) -> DataFrame:
     """Adds expected co-buyers under independence and the partial index.
 
@@ -193,20 +244,6 @@ def substitution_scores(purchases: DataFrame, min_xy: int = 1) -> DataFrame:
     return pair_distances(pair_chi_square(pair_expectations(pair_contingency(purchases, min_xy)), min_xy))
 
 
-def pad_empty_slices(scores: DataFrame, grid: DataFrame) -> DataFrame:
-    """Adds one row per grid slice without a pair: NULL brands, every number 0."""
-    empty = grid.select(*SLICE).join(scores.select(*SLICE).distinct(), SLICE, "left_anti")
-    fill = []
-    for field in scores.schema.fields:
-        if field.name in SLICE:
-            continue
-        if field.name in ("brand_x", "brand_y"):
-            fill.append(F.lit(None).cast("string").alias(field.name))
-        else:
-            fill.append(F.lit(0).cast(field.dataType).alias(field.name))
-    return scores.unionByName(empty.select(*SLICE, *fill))
-
-
 def top_substitutes(scores: DataFrame, k: int = 5) -> DataFrame:
     """Each brand's ``k`` closest substitutes by share of its substitution score."""
     w = Window.partitionBy(*SLICE, "brand_x").orderBy(F.col("chi_sq_pct").desc(), F.col("brand_y").asc())

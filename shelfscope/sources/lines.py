@@ -50,11 +50,15 @@ def quarantine_reason() -> Column:
 def usable_lines(lines: DataFrame) -> DataFrame:
     """One row per ``line_id`` among usable lines, columns unchanged.
 
-    Copies of a line are identical, so which copy survives does not matter.
-    The de-duplication is a hash aggregate with a map-side partial step, so
-    even a line re-sent very many times collapses before the shuffle.
+    Copies of a line are identical, so any copy's values will do; taking
+    ``max`` of each column (rather than an arbitrary ``first``) keeps the
+    step deterministic, which lets Spark reuse its shuffle wherever several
+    branches of a plan read the clean lines. The aggregate has a map-side
+    partial step, so even a line re-sent very many times collapses before
+    the shuffle, and columns no branch reads are pruned from it.
     """
-    return lines.where(is_usable()).dropDuplicates(["line_id"])
+    values = [F.max(c).alias(c) for c in lines.columns if c != "line_id"]
+    return lines.where(is_usable()).groupBy("line_id").agg(*values).select(*lines.columns)
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
