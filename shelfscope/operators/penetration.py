@@ -60,6 +60,15 @@ def slice_grid(universe: DataFrame) -> DataFrame:
     )
 
 
+def select_slices(df: DataFrame, categories=None, quarters=None, period: str = "fis_quarter_id") -> DataFrame:
+    """Restricts work to chosen categories and quarters (``None`` keeps all); pushed to the scan."""
+    if categories is not None:
+        df = df.where(F.col("category").isin(list(categories)))
+    if quarters is not None:
+        df = df.where(F.col(period).isin(list(quarters)))
+    return df
+
+
 def in_grid(df: DataFrame, universe: DataFrame, period: str = "fis_quarter_id") -> DataFrame:
     """Rows whose category and quarter each occur in the universe (the full work grid)."""
     categories = universe.select("category").distinct()
