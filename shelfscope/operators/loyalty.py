@@ -39,30 +39,41 @@ def kept_groups(lines: DataFrame, period: str = "fis_quarter_id", min_category_v
     positive quantity. Category visits are counted over all of the
     household's category lines before the keep filter, so a fully returned
     brand still adds its visit.
+
+    One chain, no second pass over the lines: lines are hash-partitioned by
+    basket (household, category, period, basket), which serves both the
+    basket-brand aggregate and a window that credits each positive basket to
+    exactly one of its brand rows; summing the credits per household and
+    category gives the distinct category visits without a distinct count.
     """
+    basket = ["hshd_id", "category", period, "transaction_fid"]
     per_basket = (
         lines.where(F.col("category").isNotNull())
-        .groupBy("hshd_id", "category", period, "brand", "transaction_fid")
+        .repartition(*basket)
+        .groupBy(*basket, "brand")
         .agg(
             F.sum("net_spend_amt").alias("spend"),
             F.sum("item_qty").alias("units"),
             F.max(F.col("item_qty") > 0).alias("positive"),
         )
     )
-    groups = per_basket.groupBy("hshd_id", "category", period, "brand").agg(
+    first_in_basket = Window.partitionBy(*basket).orderBy(F.col("positive").desc(), F.col("brand").asc_nulls_first())
+    credited = per_basket.withColumn(
+        "category_visit", F.col("positive") & (F.row_number().over(first_in_basket) == 1)
+    )
+    groups = credited.groupBy("hshd_id", "category", period, "brand").agg(
         F.sum("spend").alias("hh_upc_spend"),
         F.sum("units").alias("hh_upc_units"),
         count_where(F.col("positive")).alias("hh_upc_visits"),
-    )
-    category_visits = (
-        per_basket.where(F.col("positive"))
-        .groupBy("hshd_id", "category", period)
-        .agg(F.count_distinct("transaction_fid").alias("hh_comm_visits"))
+        count_where(F.col("category_visit")).alias("_category_visits"),
     )
     return (
-        groups.where((F.col("hh_upc_spend") > 0) & (F.col("hh_upc_units") > 0))
-        .join(category_visits, ["hshd_id", "category", period])
-        .where(F.col("hh_comm_visits") >= min_category_visits)
+        groups.withColumn("hh_comm_visits", F.sum("_category_visits").over(_household_window(period)))
+        .where(
+            (F.col("hh_upc_spend") > 0)
+            & (F.col("hh_upc_units") > 0)
+            & (F.col("hh_comm_visits") >= min_category_visits)
+        )
         .select(
             "hshd_id",
             "category",

@@ -29,4 +29,5 @@ def line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fiscal quarter, usable lines and spend that arrived after the quarter closed."""
-    return quality.late_lines_report(common.lines(spark, data_dir), read_input(spark, data_dir, "fiscal_calendar"))
+    lines = common.lines(spark, data_dir, ["fis_quarter_id", "net_spend_amt", "loaded_at"])
+    return quality.late_lines_report(lines, read_input(spark, data_dir, "fiscal_calendar"))

@@ -17,7 +17,13 @@ HOUSEHOLD_KEYS = ["hshd_id", "category", Q, "brand"]
 
 
 def _groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loyalty.kept_groups(common.lines(spark, data_dir))
+    return loyalty.kept_groups(_loyalty_lines(spark, data_dir))
+
+
+def _loyalty_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    # NULL-category lines can only form NULL-category groups, which are never
+    # reported, so they are dropped at the scan.
+    return common.lines(spark, data_dir, common.LOYALTY_LINE_COLUMNS, F.col("category").isNotNull())
 
 
 def household_brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +94,8 @@ def loyalty_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loyalty_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indexed loyalty scorecard with the fiscal year as the period."""
-    groups = loyalty.kept_groups(common.yearly_lines(spark, data_dir), period="fis_year")
+    yearly = common.yearly_lines(spark, data_dir, common.LOYALTY_LINE_COLUMNS, F.col("category").isNotNull())
+    groups = loyalty.kept_groups(yearly, period="fis_year")
     return loyalty.category_index(loyalty.loyalty_scorecard(groups, period="fis_year"), period="fis_year")
 
 

@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.operators import loyalty, penetration, repeat
+from shelfscope.operators import penetration, repeat
 from shelfscope.operators.penetration import SKETCH_LG_K
 from shelfscope.plans import common
+from shelfscope.plans import loyalty as loyalty_plans
 from shelfscope.sources.tables import read_input
 
 Q = "fis_quarter_id"
@@ -107,7 +108,7 @@ def brand_kpi_panel(spark: SparkSession, data_dir: str) -> DataFrame:
         penetration.brand_store_weeks(baskets), penetration.household_store_weeks(baskets)
     )
     pen = penetration.adjusted_penetration(base, totals).select("category", "brand", Q, "tot_hhs", "hh_penetration")
-    card = loyalty.loyalty_scorecard(loyalty.kept_groups(common.lines(spark, data_dir))).select(
+    card = loyalty_plans.loyalty_scorecard(spark, data_dir).select(
         "category", "brand", Q, "sor_revenue", "fav_share_ratio", "exclusive_share"
     )
     keys = ["category", "brand", Q]

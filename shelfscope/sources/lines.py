@@ -47,18 +47,18 @@ def quarantine_reason() -> Column:
     )
 
 
-def usable_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``line_id`` among usable lines, columns unchanged.
+def usable_lines(lines: DataFrame, columns=None) -> DataFrame:
+    """One row per ``line_id`` among usable lines.
 
-    Copies of a line are identical, so any copy's values will do; taking
-    ``max`` of each column (rather than an arbitrary ``first``) keeps the
-    step deterministic, which lets Spark reuse its shuffle wherever several
-    branches of a plan read the clean lines. The aggregate has a map-side
-    partial step, so even a line re-sent very many times collapses before
-    the shuffle, and columns no branch reads are pruned from it.
+    ``columns`` limits the result to ``line_id`` and the columns a job needs
+    (default: all, unchanged). Copies of a line are identical, so a
+    ``distinct`` over ``line_id`` and those columns keeps exactly one row per
+    line. It is a hash aggregate with a map-side partial step, so even a
+    line re-sent very many times collapses before the shuffle, and the scan
+    reads only the listed columns.
     """
-    values = [F.max(c).alias(c) for c in lines.columns if c != "line_id"]
-    return lines.where(is_usable()).groupBy("line_id").agg(*values).select(*lines.columns)
+    keep = lines.columns if columns is None else ["line_id", *[c for c in columns if c != "line_id"]]
+    return lines.where(is_usable()).select(*keep).distinct()
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
