@@ -81,7 +81,11 @@ def penetration_base(
 ) -> DataFrame:
     """Distinct households that shopped in a store-week where the brand sold.
 
-    One row per (brand, category, period) of ``brand_weeks``; ``tot_hhs`` is 0
+    ``brand_weeks`` has (brand, category, period, fis_week_id, store_id)
+    rows where the brand sold (store-week table or rollup rows);
+    ``household_weeks`` has (period, fis_week_id, store_id, hshd_id) rows
+    (household store-week table or rollup rows). One row per (brand,
+    category, period) of ``brand_weeks``; ``tot_hhs`` is 0
     for a brand sold only with an unknown store (NULL store matches nothing,
     so the left join keeps the brand with no household).
     """
@@ -104,7 +108,11 @@ def penetration_base(
 def approx_penetration_base(
     brand_weeks: DataFrame, household_weeks: DataFrame, period: str = "fis_quarter_id", lg_k: int = SKETCH_LG_K
 ) -> DataFrame:
-    """``penetration_base`` estimated with HyperLogLog sketches, without the brand x household fan-out."""
+    """``penetration_base`` estimated with HyperLogLog sketches, without the brand x household fan-out.
+
+    Inputs as for ``penetration_base``; the brand side is reduced to distinct
+    store-weeks before it meets the sketches.
+    """
     sketches = (
         household_weeks.where(F.col("store_id").isNotNull())
         .groupBy(period, "fis_week_id", "store_id")
@@ -113,6 +121,7 @@ def approx_penetration_base(
     # Left join: a brand seen only with an unknown store keeps its row, with 0.
     reached = (
         brand_weeks.select("brand", "category", period, "fis_week_id", "store_id")
+        .distinct()
         .join(sketches, [period, "fis_week_id", "store_id"], "left")
         .groupBy("brand", "category", period)
         .agg(F.hll_union_agg("households", True).alias("households"))

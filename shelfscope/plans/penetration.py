@@ -36,11 +36,18 @@ def slice_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return penetration.slice_grid(_universe(spark, data_dir))
 
 
+def _brand_rows(baskets: DataFrame) -> DataFrame:
+    # Every rollup row has positive units, so its (brand, week, store) is a
+    # store-week in which the brand sold: the set aggregates can read the
+    # rollup directly instead of first building the store-week tables.
+    return baskets.where(F.col("brand").isNotNull() & F.col("category").isNotNull())
+
+
 def penetration_denominator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Households reached where and when each brand sold, for every slice of the grid."""
     baskets = common.baskets(spark, data_dir)
-    brand_weeks = penetration.in_grid(penetration.brand_store_weeks(baskets), _universe(spark, data_dir))
-    return penetration.penetration_base(brand_weeks, penetration.household_store_weeks(baskets))
+    brand_rows = penetration.in_grid(_brand_rows(baskets), _universe(spark, data_dir))
+    return penetration.penetration_base(brand_rows, baskets)
 
 
 def empty_penetration_slices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +70,8 @@ def adjusted_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_penetration_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penetration denominators estimated from per-store-week household sketches."""
     baskets = common.baskets(spark, data_dir)
-    brand_weeks = penetration.in_grid(penetration.brand_store_weeks(baskets), _universe(spark, data_dir))
-    return penetration.approx_penetration_base(brand_weeks, penetration.household_store_weeks(baskets))
+    brand_rows = penetration.in_grid(_brand_rows(baskets), _universe(spark, data_dir))
+    return penetration.approx_penetration_base(brand_rows, baskets)
 
 
 def approx_brand_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +111,7 @@ def brand_kpi_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     baskets = common.baskets(spark, data_dir)
     totals = repeat.brand_totals(baskets)
     rates = repeat.repeat_rate(baskets).select("category", "brand", Q, "brand_repeatrate_adj")
-    base = penetration.penetration_base(
-        penetration.brand_store_weeks(baskets), penetration.household_store_weeks(baskets)
-    )
+    base = penetration.penetration_base(_brand_rows(baskets), baskets)
     pen = penetration.adjusted_penetration(base, totals).select("category", "brand", Q, "tot_hhs", "hh_penetration")
     card = loyalty_plans.loyalty_scorecard(spark, data_dir).select(
         "category", "brand", Q, "sor_revenue", "fav_share_ratio", "exclusive_share"
