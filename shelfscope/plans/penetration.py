@@ -136,3 +136,15 @@ def brand_kpi_panel(spark: SparkSession, data_dir: str) -> DataFrame:
             "exclusive_share",
         )
     )
+
+
+def penetration_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution-adjusted penetration with the fiscal year as the period.
+
+    Every brand and category that sold in the year (the universe lists
+    brands per quarter, so no slice filter applies); households are matched
+    to the brand's store-weeks within the year.
+    """
+    yearly = common.with_fiscal_year(common.baskets(spark, data_dir), read_input(spark, data_dir, "fiscal_calendar"))
+    base = penetration.penetration_base(_brand_rows(yearly), yearly, period="fis_year")
+    return penetration.adjusted_penetration(base, repeat.brand_totals(yearly, period="fis_year"), period="fis_year")

@@ -95,3 +95,38 @@ def substitute_brand_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("component").alias("group_brand"),
         "group_size",
     )
+
+
+def slice_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per slice of the work grid: why substitution found many, few or no pairs.
+
+    in_scope_brands = distinct universe brands listed for the slice;
+    selling_brands = in-scope brands with purchases; buying_households =
+    households buying any of them; cobought_pairs = unordered brand pairs
+    bought by a common household; scored_pairs = unordered pairs with a
+    substitution score. Every grid slice has a row; absent counts are 0.
+    """
+    universe = _universe(spark, data_dir)
+    purchases = _purchases(spark, data_dir)
+    counts = sub.slice_counts(purchases)
+    per_slice = counts.groupBy(*sub.SLICE).agg(
+        F.count_if(F.col("brand_x") == F.col("brand_y")).cast("bigint").alias("selling_brands"),
+        F.max(F.when(F.col("brand_x").isNull(), F.col("hshd_xy"))).cast("bigint").alias("buying_households"),
+        F.count_if(F.col("brand_x") < F.col("brand_y")).cast("bigint").alias("cobought_pairs"),
+    )
+    scored = (
+        sub.pair_chi_square(sub.pair_expectations(sub.pair_contingency(purchases, MIN_XY)), MIN_XY)
+        .where(F.col("brand_x") < F.col("brand_y"))
+        .groupBy(*sub.SLICE)
+        .agg(F.count("*").alias("scored_pairs"))
+    )
+    in_scope = universe.groupBy(*sub.SLICE).agg(F.count_distinct("brand").alias("in_scope_brands"))
+    numbers = ["in_scope_brands", "selling_brands", "buying_households", "cobought_pairs", "scored_pairs"]
+    return (
+        slice_grid(universe)
+        .select(*sub.SLICE)
+        .join(in_scope, sub.SLICE, "left")
+        .join(per_slice, sub.SLICE, "left")
+        .join(scored, sub.SLICE, "left")
+        .select(*sub.SLICE, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in numbers])
+    )
