@@ -128,3 +128,38 @@ def loyalty_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TREND_METRICS = ["sor_revenue", "fav_share_ratio", "exclusive_share"]
+
+
+def favourite_brand_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households whose favourite brand in a category changed from one fiscal quarter to the next.
+
+    Favourites are a household's kept brands with engagement rank 1 in the
+    category and quarter (ties give several). For a household with
+    favourites in a quarter and in the quarter before it (fiscal calendar
+    order), every brand it dropped is paired with every brand it gained.
+    One row per (category, fis_quarter_id = the later quarter, from_brand,
+    to_brand) with the number of such households. Favourite sets are per
+    household and category, so they hold at most the category's brands.
+    """
+    ranked = loyalty.household_brand_rank(loyalty.engagement_shares(_groups(spark, data_dir)))
+    favourites = (
+        ranked.where((F.col("product_rank") == 1) & F.col("brand").isNotNull())
+        .groupBy("hshd_id", "category", Q)
+        .agg(F.array_sort(F.collect_set("brand")).alias("favourites"))
+    )
+    now = favourites.join(previous_quarters(read_input(spark, data_dir, "fiscal_calendar")), Q)
+    before = favourites.select(
+        "hshd_id", "category", F.col(Q).alias("prev_quarter"), F.col("favourites").alias("before")
+    )
+    moves = now.join(before, ["hshd_id", "category", "prev_quarter"]).select(
+        "hshd_id",
+        "category",
+        Q,
+        F.explode(F.array_except("before", "favourites")).alias("from_brand"),
+        F.array_except("favourites", "before").alias("gained"),
+    )
+    return (
+        moves.select("hshd_id", "category", Q, "from_brand", F.explode("gained").alias("to_brand"))
+        .groupBy("category", Q, "from_brand", "to_brand")
+        .agg(F.count_distinct("hshd_id").alias("households"))
+    )
