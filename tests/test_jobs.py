@@ -90,3 +90,21 @@ def test_market_sales_csv_round_trip_and_rejects(spark, scratch_dir):
         fh.write("ACME,EAST\n")
     assert read_market_sales_csv(spark, bad).collect() == [("ACME", "WEST", "CY2023", 12.5)]
     assert market_sales_csv_rejects(spark, bad).count() == 2
+
+
+def test_pipeline_tables_equal_the_queries(spark, scratch_dir):
+    from shelfscope.plans import loyalty, penetration, repeat as repeat_plans, substitution
+
+    data = os.path.join(data_root(), "sf0.001")
+    jobs.main(["all", "--data", data, "--out", scratch_dir])
+    cases = {
+        "repeat_rate": repeat_plans.repeat_rate(spark, data),
+        "loyalty_index": loyalty.loyalty_index(spark, data),
+        "penetration_denominator": penetration.penetration_denominator(spark, data),
+        "substitution_scores": substitution.substitution_scores(spark, data),
+    }
+    for name, expected in cases.items():
+        table = spark.read.parquet(os.path.join(scratch_dir, name)).select(*expected.columns)
+        assert_rows_equal(rows_of_spark(table), rows_of_spark(expected))
+    report = spark.read.option("header", True).csv(os.path.join(scratch_dir, "confusion_report"))
+    assert report.count() == 14
