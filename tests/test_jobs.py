@@ -108,3 +108,14 @@ def test_pipeline_tables_equal_the_queries(spark, scratch_dir):
         assert_rows_equal(rows_of_spark(table), rows_of_spark(expected))
     report = spark.read.option("header", True).csv(os.path.join(scratch_dir, "confusion_report"))
     assert report.count() == 14
+
+
+def test_catalog_table_round_trip(spark):
+    from shelfscope.sources.tables import read_table, write_table
+
+    market = read_input(spark, ODD, "market_sales").withColumnRenamed("brand", "Brand")
+    write_table(market, "market_sales_roundtrip")
+    back = read_table(spark, "market_sales_roundtrip", where="total_us_sales > 0", lower_names=True)
+    assert back.columns == ["brand", "market", "period_label", "total_us_sales"]
+    want = market.where("total_us_sales > 0")
+    assert_rows_equal(rows_of_spark(back), rows_of_spark(want))
