@@ -1,0 +1,244 @@
+"""Incrementally maintained brand totals and repeat rates.
+
+Rebuilding a quarter's results from all of its lines after every batch costs
+as much as the quarter. Here each arriving line only touches state keyed by
+what it changes, in four chained streaming stages; each stage's output is a
+Parquet file sink (exactly once) that the next stage reads as a stream:
+
+A. netting, keyed by basket-brand group (the rollup keys): running sums of
+   spend and units. A group counts when its units are positive; the stage
+   emits the change of the group's contribution (spend, units, and +1/-1
+   when the group starts or stops counting), so a late return that nets a
+   basket to zero withdraws it.
+B. basket membership, keyed by (category, brand, quarter, household,
+   basket): counting groups of the basket; emits +1/-1 when the basket
+   starts or stops being a visit.
+C. household visits, keyed by (category, brand, quarter, household):
+   emits +1/-1 when the household crosses 1, 2 and 3 visits (buyer, repeat
+   buyer, repeater).
+D. per brand and quarter: sums of all changes. Its output is one row per
+   brand, category and quarter, small however large the lines are, and is
+   written whole each trigger.
+
+State per key is a few numbers, so no key (a hot brand, a shared store
+card) ever holds a growing collection; the largest state, per basket-brand
+group, grows with the data as the rollup itself does and lives in the state
+store. Every stage restarts from its checkpoint.
+"""
+
+from __future__ import annotations
+
+import decimal
+import os
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from shelfscope.functions.columns import ratio
+from shelfscope.operators.rollup import ROLLUP_KEYS
+from shelfscope.sources.lines import is_usable
+from shelfscope.streaming.lines import DEFAULT_DELAY, read_lines_stream, without_copies
+
+MONEY = T.DecimalType(38, 4)
+SLICE_KEYS = ["category", "brand", "fis_quarter_id"]
+BASKET_KEYS = [*SLICE_KEYS, "hshd_id", "transaction_fid"]
+HOUSEHOLD_KEYS = [*SLICE_KEYS, "hshd_id"]
+
+_KEY_FIELDS = {
+    "hshd_id": T.LongType(),
+    "transaction_fid": T.LongType(),
+    "store_id": T.LongType(),
+    "fis_week_id": T.LongType(),
+    "fis_quarter_id": T.LongType(),
+    "category": T.StringType(),
+    "brand": T.StringType(),
+    "converted_hshd_id": T.LongType(),
+}
+
+
+def _schema(keys, values):
+    return T.StructType([T.StructField(k, _KEY_FIELDS[k]) for k in keys] + [T.StructField(n, t) for n, t in values])
+
+
+GROUP_CHANGES = _schema(
+    BASKET_KEYS,
+    [("d_spend", MONEY), ("d_spend_groups", T.LongType()), ("d_units", T.LongType()), ("d_groups", T.LongType())],
+)
+GROUP_STATE = T.StructType(
+    [
+        T.StructField("spend", MONEY),
+        T.StructField("spend_lines", T.LongType()),
+        T.StructField("units", T.LongType()),
+        T.StructField("unit_lines", T.LongType()),
+    ]
+)
+VISIT_CHANGES = _schema(HOUSEHOLD_KEYS, [("d_visits", T.LongType())])
+COUNT_STATE = T.StructType([T.StructField("n", T.LongType())])
+BUYER_CHANGES = _schema(
+    SLICE_KEYS, [("d_buyers", T.LongType()), ("d_repeats", T.LongType()), ("d_repeaters", T.LongType())]
+)
+
+
+def _contribution(spend, spend_lines, units, unit_lines):
+    """What a basket-brand group adds to its brand: only groups with positive units count."""
+    if unit_lines > 0 and units > 0:
+        return (spend if spend_lines > 0 else decimal.Decimal(0), 1 if spend_lines > 0 else 0, units, 1)
+    return (decimal.Decimal(0), 0, 0, 0)
+
+
+def _net_group(key, batches, state):
+    spend, spend_lines, units, unit_lines = state.get if state.exists else (decimal.Decimal(0), 0, 0, 0)
+    before = _contribution(spend, spend_lines, units, unit_lines)
+    for pdf in batches:
+        money = pdf["net_spend_amt"].dropna()
+        qty = pdf["item_qty"].dropna()
+        spend += sum((decimal.Decimal(v) for v in money), decimal.Decimal(0))
+        spend_lines += len(money)
+        units += int(qty.sum())
+        unit_lines += len(qty)
+    state.update((spend, spend_lines, units, unit_lines))
+    after = _contribution(spend, spend_lines, units, unit_lines)
+    change = [a - b for a, b in zip(after, before)]
+    if any(change):
+        keys = dict(zip(ROLLUP_KEYS, key))
+        row = {k: keys[k] for k in BASKET_KEYS}
+        row.update(d_spend=change[0], d_spend_groups=change[1], d_units=change[2], d_groups=change[3])
+        yield pd.DataFrame([row])
+
+
+def _basket_visits(key, batches, state):
+    before = state.get[0] if state.exists else 0
+    after = before + sum(int(pdf["d_groups"].sum()) for pdf in batches)
+    state.update((after,))
+    change = int(after > 0) - int(before > 0)
+    if change:
+        row = dict(zip(BASKET_KEYS, key))
+        row.pop("transaction_fid")
+        row["d_visits"] = change
+        yield pd.DataFrame([row])
+
+
+def _household_levels(key, batches, state):
+    before = state.get[0] if state.exists else 0
+    after = before + sum(int(pdf["d_visits"].sum()) for pdf in batches)
+    state.update((after,))
+    change = [int(after >= k) - int(before >= k) for k in (1, 2, 3)]
+    if any(change):
+        row = dict(zip(HOUSEHOLD_KEYS, key))
+        row.pop("hshd_id")
+        row.update(d_buyers=change[0], d_repeats=change[1], d_repeaters=change[2])
+        yield pd.DataFrame([row])
+
+
+def _file_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    return spark.readStream.schema(schema).parquet(path)
+
+
+def _sink(df: DataFrame, path: str, checkpoint: str, available_now: bool):
+    writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    writer = writer.outputMode("append")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def _publish(totals: DataFrame, brand_totals_path: str | None, repeat_rate_path: str | None) -> None:
+    current = totals.where(F.col("buyers") > 0)
+    if brand_totals_path:
+        current.select(
+            "category",
+            "brand",
+            "fis_quarter_id",
+            F.when(F.col("spend_groups") > 0, F.col("spend").cast(MONEY)).alias("brand_spend"),
+            F.col("units").cast("bigint").alias("brand_units"),
+            F.col("buyers").cast("bigint").alias("brand_hhs"),
+        ).write.mode("overwrite").partitionBy("fis_quarter_id").parquet(brand_totals_path)
+    if repeat_rate_path:
+        current.select(
+            "brand",
+            "category",
+            "fis_quarter_id",
+            F.col("buyers").cast("bigint").alias("brand_hhs"),
+            F.col("repeats").cast("bigint").alias("brand_repeats"),
+            F.col("repeaters").cast("bigint").alias("brand_repeaters"),
+            F.coalesce(ratio("repeats", "buyers"), F.lit(0.0)).alias("brand_repeatrate_adj"),
+        ).write.mode("overwrite").partitionBy("fis_quarter_id").parquet(repeat_rate_path)
+
+
+def run_incremental_results(
+    spark: SparkSession,
+    source_dir: str,
+    work_dir: str,
+    brand_totals_path: str | None = None,
+    repeat_rate_path: str | None = None,
+    delay: str = DEFAULT_DELAY,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> None:
+    """Process newly arrived lines through stages A-D and publish the result tables.
+
+    ``work_dir`` holds the stages' change logs and checkpoints; calling again
+    later (or after a stop) continues where each stage left off. With
+    ``available_now`` each stage processes what has arrived and stops, in
+    order, which suits scheduled runs.
+    """
+
+    def path(name: str) -> str:
+        return os.path.join(work_dir, name)
+
+    lines = without_copies(read_lines_stream(spark, source_dir, max_files_per_trigger), delay)
+    named = lines.where(is_usable() & F.col("category").isNotNull() & F.col("brand").isNotNull())
+    groups = named.groupBy(*ROLLUP_KEYS).applyInPandasWithState(
+        _net_group, GROUP_CHANGES, GROUP_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    _sink(groups, path("group_changes"), path("checkpoint_groups"), available_now).awaitTermination()
+
+    baskets = _file_stream(spark, path("group_changes"), GROUP_CHANGES)
+    visits = baskets.groupBy(*BASKET_KEYS).applyInPandasWithState(
+        _basket_visits, VISIT_CHANGES, COUNT_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    _sink(visits, path("visit_changes"), path("checkpoint_visits"), available_now).awaitTermination()
+
+    households = _file_stream(spark, path("visit_changes"), VISIT_CHANGES)
+    buyers = households.groupBy(*HOUSEHOLD_KEYS).applyInPandasWithState(
+        _household_levels, BUYER_CHANGES, COUNT_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    _sink(buyers, path("buyer_changes"), path("checkpoint_buyers"), available_now).awaitTermination()
+
+    money = _file_stream(spark, path("group_changes"), GROUP_CHANGES).select(
+        *SLICE_KEYS,
+        "d_spend",
+        "d_spend_groups",
+        "d_units",
+        F.lit(0).cast("bigint").alias("d_buyers"),
+        F.lit(0).cast("bigint").alias("d_repeats"),
+        F.lit(0).cast("bigint").alias("d_repeaters"),
+    )
+    people = _file_stream(spark, path("buyer_changes"), BUYER_CHANGES).select(
+        *SLICE_KEYS,
+        F.lit(0).cast(MONEY).alias("d_spend"),
+        F.lit(0).cast("bigint").alias("d_spend_groups"),
+        F.lit(0).cast("bigint").alias("d_units"),
+        "d_buyers",
+        "d_repeats",
+        "d_repeaters",
+    )
+    totals = money.unionByName(people).groupBy(*SLICE_KEYS).agg(
+        F.sum("d_spend").alias("spend"),
+        F.sum("d_spend_groups").alias("spend_groups"),
+        F.sum("d_units").alias("units"),
+        F.sum("d_buyers").alias("buyers"),
+        F.sum("d_repeats").alias("repeats"),
+        F.sum("d_repeaters").alias("repeaters"),
+    )
+    writer = (
+        totals.writeStream.outputMode("complete")
+        .option("checkpointLocation", path("checkpoint_totals"))
+        .foreachBatch(lambda df, _: _publish(df, brand_totals_path, repeat_rate_path))
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    writer.start().awaitTermination()

@@ -72,3 +72,25 @@ def test_stream_with_restart_matches_batch(spark, scratch_dir):
     assert zest == []  # the late return removed the only quarter-one ZEST basket
     rates = spark.read.parquet(paths["repeat"]).select(*repeat.repeat_rate(baskets).columns)
     assert_rows_equal(rows_of_spark(rates), rows_of_spark(repeat.repeat_rate(baskets)))
+
+
+def test_incremental_results_with_restart_match_batch(spark, scratch_dir):
+    from shelfscope.streaming import incremental
+
+    source = os.path.join(scratch_dir, "arrivals")
+    work = os.path.join(scratch_dir, "work")
+    totals_path, rates_path = os.path.join(scratch_dir, "totals"), os.path.join(scratch_dir, "rates")
+    for stage in (ARRIVALS[:2], ARRIVALS[2:]):
+        for rows in stage:
+            _write(spark, source, rows)
+        incremental.run_incremental_results(spark, source, work, totals_path, rates_path, max_files_per_trigger=1)
+    expected_lines = spark.createDataFrame([r for batch in ARRIVALS for r in batch], PURCHASE_LINES).where(
+        F.col("hshd_id").isNotNull()
+    ).distinct()
+    baskets = basket_brand_rollup(expected_lines)
+    want_totals = repeat.brand_totals(baskets)
+    want_rates = repeat.repeat_rate(baskets)
+    got_totals = spark.read.parquet(totals_path).select(*want_totals.columns)
+    got_rates = spark.read.parquet(rates_path).select(*want_rates.columns)
+    assert_rows_equal(rows_of_spark(got_totals), rows_of_spark(want_totals))
+    assert_rows_equal(rows_of_spark(got_rates), rows_of_spark(want_rates))
