@@ -78,3 +78,33 @@ def repeat_rate(baskets: DataFrame, period: str = "fis_quarter_id") -> DataFrame
             "brand_repeatrate_adj",
         )
     )
+
+
+def brand_summary(baskets: DataFrame, period: str = "fis_quarter_id") -> DataFrame:
+    """Brand totals and repeat rate from one household-level aggregate.
+
+    One row per (category, brand, period): brand_spend, brand_units,
+    brand_hhs, brand_repeats, brand_repeaters and brand_repeatrate_adj, as
+    ``brand_totals`` and ``repeat_rate`` define them, computed in a single
+    chain of shuffles.
+    """
+    per_household = (
+        _named(baskets)
+        .groupBy("category", "brand", period, "hshd_id")
+        .agg(
+            F.sum("spend").alias("spend"),
+            F.sum("units").alias("units"),
+            F.count_distinct("transaction_fid").alias("visits"),
+        )
+    )
+    return (
+        per_household.groupBy("category", "brand", period)
+        .agg(
+            F.sum("spend").alias("brand_spend"),
+            F.sum("units").alias("brand_units"),
+            F.count("hshd_id").alias("brand_hhs"),
+            count_where(F.col("visits") >= 2).alias("brand_repeats"),
+            count_where(F.col("visits") >= 3).alias("brand_repeaters"),
+        )
+        .withColumn("brand_repeatrate_adj", F.coalesce(ratio("brand_repeats", "brand_hhs"), F.lit(0.0)))
+    )

@@ -87,30 +87,25 @@ def approx_brand_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct households per category and quarter, and per quarter overall.
 
-    One sketch per (quarter, category) is built once; the all-categories row
-    of a quarter (category NULL) is the union of its category sketches,
-    NULL-category rows included.
+    One aggregate with two grouping sets, (quarter, category) and (quarter),
+    reads the rollup once; the all-categories row (category NULL) counts
+    NULL-category rows too, and ``grouping`` tells it apart from the
+    NULL-category group, which is not reported.
     """
-    sketches = (
-        common.baskets(spark, data_dir)
-        .groupBy(Q, "category")
-        .agg(F.hll_sketch_agg("hshd_id", SKETCH_LG_K).alias("households"))
-    )
-    per_category = sketches.where(F.col("category").isNotNull()).select(
-        "category", Q, F.hll_sketch_estimate("households").cast("double").alias("approx_hhs")
+    baskets = common.baskets(spark, data_dir)
+    sketches = baskets.groupingSets([[Q, "category"], [Q]], Q, "category").agg(
+        F.grouping("category").alias("_all"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("hshd_id", SKETCH_LG_K)).cast("double").alias("approx_hhs"),
     )
-    overall = sketches.groupBy(Q).agg(
-        F.lit(None).cast("string").alias("category"),
-        F.hll_sketch_estimate(F.hll_union_agg("households")).cast("double").alias("approx_hhs"),
+    return sketches.where((F.col("_all") == 1) | F.col("category").isNotNull()).select(
+        F.when(F.col("_all") == 0, F.col("category")).alias("category"), Q, "approx_hhs"
     )
-    return per_category.unionByName(overall)
 
 
 def brand_kpi_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per category, brand and quarter: sales, repeat, penetration, loyalty."""
     baskets = common.baskets(spark, data_dir)
-    totals = repeat.brand_totals(baskets)
-    rates = repeat.repeat_rate(baskets).select("category", "brand", Q, "brand_repeatrate_adj")
+    totals = repeat.brand_summary(baskets)
     base = penetration.penetration_base(_brand_rows(baskets), baskets)
     pen = penetration.adjusted_penetration(base, totals).select("category", "brand", Q, "tot_hhs", "hh_penetration")
     card = loyalty_plans.loyalty_scorecard(spark, data_dir).select(
@@ -118,8 +113,7 @@ def brand_kpi_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     keys = ["category", "brand", Q]
     return (
-        totals.join(rates, keys, "left")
-        .join(pen, keys, "left")
+        totals.join(pen, keys, "left")
         .join(card, keys, "left")
         .select(
             "category",
