@@ -119,3 +119,18 @@ def test_catalog_table_round_trip(spark):
     assert back.columns == ["brand", "market", "period_label", "total_us_sales"]
     want = market.where("total_us_sales > 0")
     assert_rows_equal(rows_of_spark(back), rows_of_spark(want))
+
+
+def test_select_slices_and_filtered_read(spark):
+    from shelfscope.operators.penetration import select_slices
+    from shelfscope.sources.schemas import PURCHASE_LINES
+    from shelfscope.sources.tables import read_table
+
+    path = table_path(ODD, "purchase_lines")
+    lines = read_table(spark, path, schema=PURCHASE_LINES, where=F.col("item_qty") > 0)
+    assert lines.where(F.col("item_qty") <= 0).count() == 0
+    some = [r[0] for r in lines.select("category").where(F.col("category").isNotNull()).distinct().limit(2).collect()]
+    chosen = select_slices(lines, categories=some, quarters=[20241])
+    assert {r.category for r in chosen.select("category").distinct().collect()} <= set(some)
+    assert {r.fis_quarter_id for r in chosen.select("fis_quarter_id").distinct().collect()} <= {20241}
+    assert select_slices(lines).count() == lines.count()
