@@ -1,12 +1,11 @@
-"""Connected components of brand graphs, one graph per slice.
-
-Label propagation on DataFrames: every brand starts with its own name as
-label; each round, a brand takes the smallest label among itself and its
-neighbours, and then the label of its label (pointer jumping), which halves
-the remaining distance. Rounds stop when no label changes. Each round is a
-join and an aggregate keyed by (slice, brand), so the work is spread over the
-cluster whatever the graph size. When the session has a checkpoint folder,
-the labels are checkpointed every round so that lineage stays short.
+"""Connected components of graphs kept as DataFrames of edges.
+
+Label propagation with pointer jumping: every vertex starts with its own name as
+label; each round, a vertex takes the smallest label among itself and its
+neighbours, and then the label of its label, which halves the remaining
+distance. Rounds go on until no label changes. Each round is a join and an
+aggregate keyed by vertex, so the work is spread over the cluster whatever the
+size of the graph or of one component.
 """
 
 from __future__ import annotations
@@ -15,50 +14,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _cut_lineage(df: DataFrame) -> DataFrame:
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
-
-
-def connected_components(edges: DataFrame, keys, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, keys=()) -> DataFrame:
     """Component of every vertex of ``edges`` (columns ``keys`` + src, dst).
 
-    Returns ``keys`` + vertex, component, where component is the smallest
-    vertex (binary string order) reachable from it within the same keys.
+    Graphs with different ``keys`` are separate. Returns ``keys`` + vertex,
+    component, where component is the smallest vertex reachable within the same
+    keys. Every round is written to the session's checkpoint folder
+    (``spark.checkpoint.dir``), which must be set and shared by all executors.
     """
+    if not edges.sparkSession.sparkContext.getCheckpointDir():
+        raise ValueError("connected_components needs a checkpoint folder: set spark.checkpoint.dir")
     keys = list(keys)
     undirected = (
         edges.select(*keys, "src", "dst")
         .unionByName(edges.select(*keys, F.col("dst").alias("src"), F.col("src").alias("dst")))
         .where(F.col("src") != F.col("dst"))
         .distinct()
+        .checkpoint()
     )
-    undirected = _cut_lineage(undirected)
-    labels = _cut_lineage(undirected.select(*keys, F.col("src").alias("vertex")).distinct().withColumn("label", F.col("vertex")))
-    for _ in range(max_rounds):
+    labels = undirected.groupBy(*keys, F.col("src").alias("vertex")).agg(F.least("vertex", F.min("dst")).alias("label")).checkpoint()
+    while True:
         from_neighbours = undirected.join(
             labels.select(*keys, F.col("vertex").alias("src"), F.col("label").alias("neighbour_label")),
             [*keys, "src"],
-        ).select(*keys, F.col("dst").alias("vertex"), F.col("neighbour_label").alias("label"))
-        stepped = labels.unionByName(from_neighbours).groupBy(*keys, "vertex").agg(F.min("label").alias("label"))
-        parents = stepped.select(
+        ).select(*keys, F.col("dst").alias("vertex"), F.col("neighbour_label").alias("label"), F.lit(None).cast(labels.schema["label"].dataType).alias("before"))
+        stepped = (
+            labels.withColumn("before", F.col("label"))
+            .unionByName(from_neighbours)
+            .groupBy(*keys, "vertex")
+            .agg(F.min("label").alias("label"), F.min("before").alias("before"))
+        )
+        parents = labels.select(
             *[F.col(k).alias(f"parent_{k}") for k in keys],
             F.col("vertex").alias("parent_vertex"),
             F.col("label").alias("label_of_label"),
         )
         on = [F.col(k) == F.col(f"parent_{k}") for k in keys] + [F.col("label") == F.col("parent_vertex")]
-        jumped = stepped.join(parents, on, "left").select(
-            *keys, "vertex", F.least("label", F.coalesce("label_of_label", "label")).alias("label")
-        )
-        jumped = _cut_lineage(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old_label"), [*keys, "vertex"])
-            .where(F.col("label") != F.col("old_label"))
-            .limit(1)
-            .count()
+        jumped = (
+            stepped.join(parents, on, "left")
+            .select(*keys, "vertex", F.least("label", F.coalesce("label_of_label", "label")).alias("label"), "before")
+            .checkpoint()
         )
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+        labels = jumped.drop("before")
+        if jumped.where(F.col("label") != F.col("before")).isEmpty():
+            return labels.withColumnRenamed("label", "component")
