@@ -54,6 +54,8 @@ def exact_duplicate_groups(documents: DataFrame) -> DataFrame:
             return chunk["id"]
         return F.when(chunk["id"].isin(ambiguous), F.xxhash64(F.lit(1), chunk["digest"])).otherwise(chunk["id"])
 
-    recipes = identified.select("doc_id", "text_sha256", F.transform("chunks", verified).alias("recipe"))
+    recipes = identified.select("doc_id", "text_sha256", F.transform("chunks", verified).alias("recipe")).withColumn("parts", F.size("recipe"))
     groups = recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return recipes.join(groups, "recipe").select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    # Joined by one column more than grouped by, the groups are dealt out anew, and Spark can split a large one among tasks.
+    groups = groups.withColumn("parts", F.size("recipe"))
+    return recipes.join(groups, ["recipe", "parts"]).select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")

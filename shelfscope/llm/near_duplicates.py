@@ -160,9 +160,16 @@ def near_duplicate_groups(documents: DataFrame, least_similarity: float = 0.8, b
 
     met = sketched.select("node", F.explode(F.slice("keys", 1, F.size("keys") - 1)).alias("key")).distinct()
     centres = met.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre < last").drop("last")
-    candidates = met.join(centres, "key").where("node <> centre").select("node", "centre").distinct()
-
-    candidates = candidates.checkpoint()
+    # Joined by one column more than grouped by, the centres are dealt out anew, and Spark can split a large band among tasks.
+    side = (F.col("key") % 2).alias("side")
+    candidates = (
+        met.select("*", side)
+        .join(centres.select("*", side), ["key", "side"])
+        .where("node <> centre")
+        .select("node", "centre")
+        .distinct()
+        .checkpoint()
+    )
     involved = candidates.select("node").union(candidates.select("centre")).distinct().join(nodes, "node").select("node", "first_id")
     texts = documents.select(F.col("doc_id").alias("first_id"), "text").join(involved, "first_id").select("node", "text")
     pairs = (
