@@ -1,8 +1,8 @@
 """Ranks over whole tables (or large groups) without a single-task window.
 
 ``Window.orderBy`` without ``partitionBy`` moves every row into one task.
-Instead, score ranges are fixed once from approximate quantiles (about
-``ROWS_PER_RANGE`` rows each), rows are numbered inside their range with a
+Instead, ``RANGES`` score ranges of about equal size are fixed once from
+approximate quantiles, rows are numbered inside their range with a
 window partitioned by range, and each range adds the row count of all
 higher ranges. Equal scores always share a range, so the result is exact
 wherever the range boundaries fall. The only data shared across ranges is a
@@ -16,18 +16,15 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import COMPARE_DECIMALS
 
-ROWS_PER_RANGE = 1_000_000
-MAX_RANGES = 4096
+RANGES = 64
 
 
 def _score_ranges(df: DataFrame, score: str) -> Column:
     """Range number of each row, 0 for the highest scores; equal scores share a range."""
-    rows = df.count()
-    ranges = min(MAX_RANGES, max(1, rows // ROWS_PER_RANGE))
-    if ranges == 1:
+    probabilities = [i / RANGES for i in range(1, RANGES)]
+    bounds = sorted(set(df.approxQuantile(score, probabilities, 0.001)))
+    if not bounds:
         return F.lit(0)
-    probabilities = [i / ranges for i in range(1, ranges)]
-    bounds = sorted(set(b for b in df.approxQuantile(score, probabilities, 0.001) if b is not None))
     # Number of boundaries strictly above the score: high scores get low ranges.
     above = F.aggregate(
         F.array(*[F.lit(float(b)) for b in bounds]),

@@ -40,16 +40,15 @@ def kept_groups(lines: DataFrame, period: str = "fis_quarter_id", min_category_v
     household's category lines before the keep filter, so a fully returned
     brand still adds its visit.
 
-    One chain, no second pass over the lines: lines are hash-partitioned by
-    basket (household, category, period, basket), which serves both the
-    basket-brand aggregate and a window that credits each positive basket to
+    One chain, no second pass over the lines: lines already dealt out by
+    household and basket are not shuffled for the basket-brand aggregate, nor
+    for a window that credits each positive basket to
     exactly one of its brand rows; summing the credits per household and
     category gives the distinct category visits without a distinct count.
     """
     basket = ["hshd_id", "category", period, "transaction_fid"]
     per_basket = (
         lines.where(F.col("category").isNotNull())
-        .repartition(*basket)
         .groupBy(*basket, "brand")
         .agg(
             F.sum("net_spend_amt").alias("spend"),
@@ -62,7 +61,7 @@ def kept_groups(lines: DataFrame, period: str = "fis_quarter_id", min_category_v
         "category_visit", F.col("positive") & (F.row_number().over(first_in_basket) == 1)
     )
     groups = credited.groupBy("hshd_id", "category", period, "brand").agg(
-        F.sum("spend").alias("hh_upc_spend"),
+        F.sum("spend").cast("decimal(28,4)").alias("hh_upc_spend"),
         F.sum("units").alias("hh_upc_units"),
         count_where(F.col("positive")).alias("hh_upc_visits"),
         count_where(F.col("category_visit")).alias("_category_visits"),

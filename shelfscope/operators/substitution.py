@@ -127,16 +127,12 @@ def _is_pair() -> Column:
 
 def brand_buyers(purchases: DataFrame) -> DataFrame:
     """Distinct buying households per slice and brand (``hshd_n``)."""
-    return (
-        slice_counts(purchases)
-        .where(F.col("brand_x") == F.col("brand_y"))
-        .select(*SLICE, F.col("brand_x").alias("brand"), F.col("hshd_xy").alias("hshd_n"))
-    )
+    return purchases.where("brand IS NOT NULL").groupBy(*SLICE, "brand").agg(F.count_distinct("hshd_id").alias("hshd_n"))
 
 
 def category_buyers(purchases: DataFrame) -> DataFrame:
     """Distinct households buying any in-scope brand of the slice (``hshd_cat``)."""
-    return slice_counts(purchases).where(F.col("brand_x").isNull()).select(*SLICE, F.col("hshd_xy").alias("hshd_cat"))
+    return purchases.groupBy(*SLICE).agg(F.count_distinct("hshd_id").alias("hshd_cat"))
 
 
 def cross_purchase_pairs(purchases: DataFrame) -> DataFrame:

@@ -9,27 +9,28 @@ from shelfscope.sources.lines import usable_lines
 from shelfscope.sources.tables import read_input
 
 
+BASKET = ["hshd_id", "transaction_fid"]
 ROLLUP_LINE_COLUMNS = [*ROLLUP_KEYS, "net_spend_amt", "item_qty"]
 LOYALTY_LINE_COLUMNS = ["hshd_id", "transaction_fid", "fis_quarter_id", "category", "brand", "net_spend_amt", "item_qty"]
 
 
-def lines(spark: SparkSession, data_dir: str, columns=None, where=None) -> DataFrame:
+def lines(spark: SparkSession, data_dir: str, columns=None, where=None, dealt_by=()) -> DataFrame:
     """Clean purchase lines of a data folder: usable, one row per line.
 
     ``columns`` keeps only what the caller reads (so the scan is pruned and
     the de-duplication is narrow); ``where`` filters delivered lines before
     de-duplication, which is exact because copies of a line are identical,
-    and lets the filter reach the Parquet scan.
+    and lets the filter reach the Parquet scan. ``dealt_by``: see ``usable_lines``.
     """
     delivered = read_input(spark, data_dir, "purchase_lines")
     if where is not None:
         delivered = delivered.where(where)
-    return usable_lines(delivered, columns)
+    return usable_lines(delivered, columns, dealt_by)
 
 
 def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basket rollup of a data folder."""
-    return basket_brand_rollup(lines(spark, data_dir, ROLLUP_LINE_COLUMNS))
+    return basket_brand_rollup(lines(spark, data_dir, ROLLUP_LINE_COLUMNS, dealt_by=BASKET))
 
 
 def with_fiscal_year(df: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def with_fiscal_year(df: DataFrame, calendar: DataFrame) -> DataFrame:
     return df.join(calendar.select("fis_week_id", "fis_year"), "fis_week_id")
 
 
-def yearly_lines(spark: SparkSession, data_dir: str, columns=None, where=None) -> DataFrame:
+def yearly_lines(spark: SparkSession, data_dir: str, columns=None, where=None, dealt_by=()) -> DataFrame:
     """Clean lines carrying the fiscal year of their week."""
     cols = None if columns is None else [*columns, "fis_week_id"]
-    return with_fiscal_year(lines(spark, data_dir, cols, where), read_input(spark, data_dir, "fiscal_calendar"))
+    return with_fiscal_year(lines(spark, data_dir, cols, where, dealt_by), read_input(spark, data_dir, "fiscal_calendar"))

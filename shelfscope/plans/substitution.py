@@ -15,7 +15,9 @@ from shelfscope.operators.penetration import empty_slices, slice_grid
 from shelfscope.plans import common
 from shelfscope.sources.tables import read_input
 
+#: Least number of households that must have bought both brands of a scored pair.
 MIN_XY = 1
+SCREENED_MIN_XY = 5
 
 
 def _universe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,27 +53,32 @@ def same_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return sub.same_basket_pairs(_purchases(spark, data_dir))
 
 
-def pair_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_contingency(spark: SparkSession, data_dir: str, min_xy: int = MIN_XY) -> DataFrame:
     """Pairs with enough co-buyers and the counts needed to score them."""
-    return sub.pair_contingency(_purchases(spark, data_dir), MIN_XY)
+    return sub.pair_contingency(_purchases(spark, data_dir), min_xy)
 
 
-def pair_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_expectations(spark: SparkSession, data_dir: str, min_xy: int = MIN_XY) -> DataFrame:
     """Expected co-buyers of each pair and the partial index."""
-    return sub.pair_expectations(sub.pair_contingency(_purchases(spark, data_dir), MIN_XY))
+    return sub.pair_expectations(sub.pair_contingency(_purchases(spark, data_dir), min_xy))
 
 
-def pair_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_chi_square(spark: SparkSession, data_dir: str, min_xy: int = MIN_XY) -> DataFrame:
     """Substitute and complement chi-square scores of substitute pairs."""
-    return sub.pair_chi_square(pair_expectations(spark, data_dir), MIN_XY)
+    return sub.pair_chi_square(pair_expectations(spark, data_dir, min_xy), min_xy)
 
 
-def substitution_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def substitution_scores(spark: SparkSession, data_dir: str, min_xy: int = MIN_XY) -> DataFrame:
     """Scores of every pair of every slice, one zero row per slice without a pair."""
-    scores = sub.substitution_scores(_purchases(spark, data_dir), MIN_XY)
+    scores = sub.substitution_scores(_purchases(spark, data_dir), min_xy)
     return sub.pad_empty_slices(scores, slice_grid(_universe(spark, data_dir)))
 
 
+def substitution_scores_by_min_xy(spark: SparkSession, data_dir: str, min_xy: int = SCREENED_MIN_XY) -> DataFrame:
+    """Substitution scores without thin pairs: those with fewer than ``min_xy`` co-buying households."""
+    return substitution_scores(spark, data_dir, min_xy)
+
+
 def empty_substitution_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid slices in which no brand pair survived scoring."""
     return empty_slices(slice_grid(_universe(spark, data_dir)), pair_chi_square(spark, data_dir))

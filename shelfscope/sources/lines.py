@@ -47,7 +47,7 @@ def quarantine_reason() -> Column:
     )
 
 
-def usable_lines(lines: DataFrame, columns=None) -> DataFrame:
+def usable_lines(lines: DataFrame, columns=None, dealt_by=()) -> DataFrame:
     """One row per ``line_id`` among usable lines.
 
     ``columns`` limits the result to ``line_id`` and the columns a job needs
@@ -56,9 +56,14 @@ def usable_lines(lines: DataFrame, columns=None) -> DataFrame:
     line. It is a hash aggregate with a map-side partial step, so even a
     line re-sent very many times collapses before the shuffle, and the scan
     reads only the listed columns.
+
+    ``dealt_by`` names columns that a following aggregate groups by, among
+    others. The lines are then dealt out by them once, which serves both the
+    de-duplication and that aggregate.
     """
     keep = lines.columns if columns is None else ["line_id", *[c for c in columns if c != "line_id"]]
-    return lines.where(is_usable()).select(*keep).distinct()
+    usable = lines.where(is_usable()).select(*keep)
+    return (usable.repartition(*dealt_by) if dealt_by else usable).distinct()
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ back as Parquet, partitioned by period so that later jobs prune partitions.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,18 +59,26 @@ def read_purchase_lines(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, schema=schemas.PURCHASE_LINES)
 
 
-def _csv(spark: SparkSession, schema, mode: str, corrupt_column: str | None = None):
-    reader = (
+def _parsed_market_sales(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the file with its fields, and its raw text in _corrupt_record if it is malformed.
+
+    Spark parses only the columns a query selects, and would miss faults in the
+    others; the parsed lines are therefore kept, all columns at once. Quotes
+    inside quoted text are doubled, as spreadsheets and databases write them.
+    """
+    schema = T.StructType(schemas.MARKET_SALES.fields + [T.StructField("_corrupt_record", T.StringType())])
+    return (
         spark.read.schema(schema)
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("multiLine", True)
         .option("enforceSchema", False)
-        .option("mode", mode)
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
+        .csv(path)
+        .persist()
     )
-    if corrupt_column:
-        reader = reader.option("columnNameOfCorruptRecord", corrupt_column)
-    return reader
 
 
 def read_market_sales_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -79,36 +88,42 @@ def read_market_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     fields, a value that does not parse) are rejected rather than loaded;
     ``market_sales_csv_rejects`` lists them.
     """
-    return _csv(spark, schemas.MARKET_SALES, "DROPMALFORMED").csv(path)
+    return _parsed_market_sales(spark, path).where("_corrupt_record IS NULL").select(*schemas.MARKET_SALES.names)
 
 
 def market_sales_csv_rejects(spark: SparkSession, path: str) -> DataFrame:
     """Malformed lines of a market sales CSV: the raw text and whatever fields parsed."""
-    schema = T.StructType(schemas.MARKET_SALES.fields + [T.StructField("_corrupt_record", T.StringType())])
-    # Spark only filters on the corrupt-record column of parsed rows that are
-    # materialised first; the syndicated file is small.
-    parsed = _csv(spark, schema, "PERMISSIVE", "_corrupt_record").csv(path).persist()
-    return parsed.where(F.col("_corrupt_record").isNotNull()).select(
-        F.col("_corrupt_record").alias("line"), *[f.name for f in schemas.MARKET_SALES.fields]
-    )
+    rejects = _parsed_market_sales(spark, path).where("_corrupt_record IS NOT NULL")
+    return rejects.select(F.col("_corrupt_record").alias("line"), *schemas.MARKET_SALES.names)
 
 
 def write_table(df: DataFrame, target: str, partition_by=None, mode: str = "overwrite") -> None:
-    """Replace a result table (a path or a catalog table name).
+    """Replace a result table (a path or a catalog table name) as a whole.
 
-    With ``partition_by`` the table is partitioned on those columns and an
-    overwrite replaces only the partitions present in ``df``.
+    With ``partition_by`` the table is partitioned on those columns; partitions
+    that ``df`` has no rows for are gone afterwards.
     """
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-        writer = writer.partitionBy(*cols).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*cols)
     if "/" in target:
         writer.parquet(target)
     else:
         writer.saveAsTable(target)
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value) -> None:
+    """Replace the partition ``column=value`` of the table at ``path`` by ``df``, all others staying.
+
+    ``df`` may be empty: the partition then holds a file without rows. The value
+    must be a number or made of letters, digits, dots, dashes and underscores.
+    """
+    if not re.fullmatch(r"[\w.-]+", str(value)):
+        raise ValueError(f"not a partition value: {value!r}")
+    df.drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+
+
 def write_sorted_table(df: DataFrame, target: str, order_by, partition_by=None) -> None:
     """Write a table whose rows are ordered by ``order_by`` (range-partitioned, then sorted)."""
     cols = [order_by] if isinstance(order_by, str) else list(order_by)

@@ -1,26 +1,21 @@
 """Continuous ingestion of arriving purchase lines, with results kept current.
 
-The stream reads delivered lines (declared schema) in arrival order and
-drops re-sent copies with ``dropDuplicatesWithinWatermark`` on ``line_id``,
-using ``loaded_at`` (arrival time) as event time. Copies are exact copies,
-arrival time included, so the de-duplication state only has to remember
-line ids for the watermark delay, not forever. Lateness of the *sale*
-(``txn_ts``) plays no part: a line sold months ago but arriving now has a
-current ``loaded_at`` and is never dropped.
+The stream reads delivered lines (declared schema) file by file. Nothing is
+dropped for arriving late or out of order, whatever its time of sale or load.
 
 Each micro-batch is handled by an idempotent ``foreachBatch``:
 
-* usable lines are written to the clean lines table, partitioned by
-  ``fis_quarter_id`` and then by the micro-batch id;
-* unusable lines go to the quarantine table, partitioned the same way;
+* usable lines whose ``line_id`` the clean lines table does not have yet are
+  written to it, partitioned by ``fis_quarter_id`` and then by the micro-batch
+  id. Only the ids of the batch's quarters are looked up, and what this very
+  batch wrote before a crash is left out;
+* unusable lines go to the quarantine table, partitioned by the micro-batch id;
 * result tables (brand totals, repeat rate) are rebuilt for the quarters
   the batch touched, from all lines of those quarters, so a late return
   nets against its basket however late it comes.
 
-All writes are dynamic partition overwrites keyed by the batch id or the
-quarter. After a crash Structured Streaming replays the unfinished batch
-with the same id and the same rows (its offsets and dedupe state are in the
-checkpoint), which rewrites the same partitions: no line is lost or
+After a crash Structured Streaming replays the unfinished batch with the same
+id and the same rows, which rewrites the same partitions: no line is lost or
 doubled, however often the stream is stopped and restarted.
 """
 
@@ -30,18 +25,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfscope.operators import repeat
 from shelfscope.operators.rollup import basket_brand_rollup
-from shelfscope.sources.lines import LINE_COLUMNS, is_usable, quarantine_reason
-from shelfscope.sources.lines_table import PARTITION, refresh_partitions
+from shelfscope.sources.lines import LINE_COLUMNS, quarantined_lines, usable_lines
+from shelfscope.sources.lines_table import PARTITION, QUARANTINE_PARTITION, path_exists, refresh_partitions
 from shelfscope.sources.schemas import PURCHASE_LINES
-from shelfscope.sources.tables import write_table
+from shelfscope.sources.tables import replace_partition
 
 BATCH_COLUMN = "load_batch"
-STREAM_PARTITIONS = [PARTITION, BATCH_COLUMN]
-QUARANTINE_PARTITIONS = [BATCH_COLUMN, PARTITION]
-DEFAULT_DELAY = "1 hour"
+TABLE_SCHEMA = T.StructType([*PURCHASE_LINES.fields, T.StructField(BATCH_COLUMN, T.StringType())])
 
 
 def read_lines_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,14 +46,9 @@ def read_lines_stream(spark: SparkSession, source_dir: str, max_files_per_trigge
     return reader.parquet(source_dir)
 
 
-def without_copies(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Drops re-sent copies of a line, remembering line ids for ``delay`` of arrival time."""
-    return stream.withWatermark("loaded_at", delay).dropDuplicatesWithinWatermark(["line_id"])
-
-
 def read_streamed_lines(spark: SparkSession, lines_path: str) -> DataFrame:
     """The clean lines table written by the stream, columns in delivered order."""
-    return spark.read.parquet(lines_path).select(*LINE_COLUMNS)
+    return spark.read.schema(TABLE_SCHEMA).parquet(lines_path).select(*LINE_COLUMNS)
 
 
 def brand_totals_result(lines: DataFrame) -> DataFrame:
@@ -83,15 +72,24 @@ def handle_batch(
     quarantine_path: str,
     results: dict[str, tuple[Callable[[DataFrame], DataFrame], str]],
 ) -> None:
-    """Write one de-duplicated micro-batch and refresh the results of its quarters."""
-    label = f"{batch_id:012d}"
-    batch = batch.withColumn(BATCH_COLUMN, F.lit(label)).persist()
+    """Write one micro-batch and refresh the results of its quarters."""
+    label = f"batch-{batch_id:012d}"
+    batch = batch.persist()
     try:
-        rejects = batch.where(~is_usable()).withColumn("reason", quarantine_reason())
-        write_table(rejects, quarantine_path, partition_by=QUARANTINE_PARTITIONS)
-        usable = batch.where(is_usable())
-        write_table(usable, lines_path, partition_by=STREAM_PARTITIONS)
+        replace_partition(quarantined_lines(batch), quarantine_path, QUARANTINE_PARTITION, label)
+        usable = usable_lines(batch)
         quarters = sorted(r[0] for r in usable.select(PARTITION).distinct().collect())
+        if path_exists(spark, lines_path):
+            written = spark.read.schema(TABLE_SCHEMA).parquet(lines_path).where(F.col(PARTITION).isin(quarters))
+            known = written.where(F.col(BATCH_COLUMN) != label).select("line_id")
+            usable = usable.join(known, "line_id", "left_anti").select(*LINE_COLUMNS)
+        (
+            usable.withColumn(BATCH_COLUMN, F.lit(label))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PARTITION, BATCH_COLUMN)
+            .parquet(lines_path)
+        )
     finally:
         batch.unpersist()
     if not quarters or not results:
@@ -108,7 +106,6 @@ def start_lines_stream(
     quarantine_path: str,
     checkpoint_dir: str,
     results: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] | None = None,
-    delay: str = DEFAULT_DELAY,
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
@@ -121,7 +118,7 @@ def start_lines_stream(
     suits scheduled runs; otherwise the stream runs until stopped.
     """
     results = dict(results or {})
-    stream = without_copies(read_lines_stream(spark, source_dir, max_files_per_trigger), delay)
+    stream = read_lines_stream(spark, source_dir, max_files_per_trigger)
     writer = (
         stream.writeStream.option("checkpointLocation", checkpoint_dir)
         .queryName(f"shelfscope_lines_{abs(hash(lines_path)) % 10**8}")

@@ -134,3 +134,36 @@ def test_select_slices_and_filtered_read(spark):
     assert {r.category for r in chosen.select("category").distinct().collect()} <= set(some)
     assert {r.fis_quarter_id for r in chosen.select("fis_quarter_id").distinct().collect()} <= {20241}
     assert select_slices(lines).count() == lines.count()
+
+
+def test_rejects_of_every_batch_stay_and_reruns_add_none(spark, scratch_dir):
+    lines_path, quarantine = os.path.join(scratch_dir, "lines"), os.path.join(scratch_dir, "quarantine")
+    delivered = read_input(spark, ODD, "purchase_lines")
+    unusable = delivered.where("hshd_id IS NULL OR transaction_fid IS NULL")
+    for label in ("monday", "tuesday", "tuesday"):
+        batch = delivered.where(F.pmod("line_id", F.lit(2)) == int(label == "monday"))
+        lines_table.merge_lines(spark, batch, lines_path, quarantine, label)
+    assert spark.read.parquet(quarantine).count() == unusable.count()
+
+
+def test_refresh_clears_a_quarter_without_rows(spark, scratch_dir):
+    # Made-up purchase and its return, delivered in a later batch.
+    def line(i, qty):
+        return f"{i}L line_id, 1L hshd_id, 5L transaction_fid, 7L store_id, 202401L fis_week_id, 20241L fis_quarter_id, 'SNACKS' category, 'ACME' brand, 1L converted_hshd_id, CAST({qty} AS DECIMAL(18,4)) net_spend_amt, {qty}L item_qty, TIMESTAMP'2024-01-01' txn_ts, TIMESTAMP'2024-01-02' loaded_at"
+
+    paths = [os.path.join(scratch_dir, x) for x in ("lines", "quarantine", "rates")]
+    jobs.refresh_repeat_rate(spark, spark.sql(f"SELECT {line(1, 1)}"), *paths, "first")
+    assert lines_table.read_result_table(spark, paths[2]).count() == 1
+    jobs.refresh_repeat_rate(spark, spark.sql(f"SELECT {line(2, -1)}"), *paths, "second")
+    assert lines_table.read_result_table(spark, paths[2]).count() == 0
+
+
+def test_market_sales_csv_from_another_tool(spark, scratch_dir):
+    # Made-up file: a quoted name with quotes and a comma, and lines with a bad number and a missing field.
+    path = os.path.join(scratch_dir, "market.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('brand,market,period_label,total_us_sales\n"BIG ""B"", INC",WEST,CY2023,12.5\nACME,EAST,CY2023,many\nACME,EAST\n')
+    sales = read_market_sales_csv(spark, path)
+    assert sales.count() == 1
+    assert sales.select("brand").collect() == [('BIG "B", INC',)]
+    assert sales.collect() == [('BIG "B", INC', "WEST", "CY2023", 12.5)]

@@ -74,23 +74,45 @@ def test_stream_with_restart_matches_batch(spark, scratch_dir):
     assert_rows_equal(rows_of_spark(rates), rows_of_spark(repeat.repeat_rate(baskets)))
 
 
-def test_incremental_results_with_restart_match_batch(spark, scratch_dir):
-    from shelfscope.streaming import incremental
-
-    source = os.path.join(scratch_dir, "arrivals")
-    work = os.path.join(scratch_dir, "work")
-    totals_path, rates_path = os.path.join(scratch_dir, "totals"), os.path.join(scratch_dir, "rates")
-    for stage in (ARRIVALS[:2], ARRIVALS[2:]):
-        for rows in stage:
-            _write(spark, source, rows)
-        incremental.run_incremental_results(spark, source, work, totals_path, rates_path, max_files_per_trigger=1)
-    expected_lines = spark.createDataFrame([r for batch in ARRIVALS for r in batch], PURCHASE_LINES).where(
-        F.col("hshd_id").isNotNull()
-    ).distinct()
-    baskets = basket_brand_rollup(expected_lines)
-    want_totals = repeat.brand_totals(baskets)
-    want_rates = repeat.repeat_rate(baskets)
-    got_totals = spark.read.parquet(totals_path).select(*want_totals.columns)
-    got_rates = spark.read.parquet(rates_path).select(*want_rates.columns)
-    assert_rows_equal(rows_of_spark(got_totals), rows_of_spark(want_totals))
-    assert_rows_equal(rows_of_spark(got_rates), rows_of_spark(want_rates))
+def _run(spark, folder, results=None):
+    streaming.start_lines_stream(
+        spark, f"{folder}/arrivals", f"{folder}/lines", f"{folder}/quarantine", f"{folder}/checkpoint",
+        {name: (build, f"{folder}/{name}") for name, build in (results or {}).items()},
+        max_files_per_trigger=1, available_now=True,
+    ).awaitTermination()
+    return streaming.read_streamed_lines(spark, f"{folder}/lines")
+
+
+def test_late_files_are_kept_and_later_copies_add_nothing(spark, scratch_dir):
+    # Made-up arrivals: the last file was loaded ten hours before the others, then a copy follows.
+    hours = [20, 21, 22, 23, 10]
+    for i, hour in enumerate(hours):
+        _write(spark, f"{scratch_dir}/arrivals", [_line(i, 10, 100 + i, "ACME", 1, "1.00", hour)])
+    assert sorted(r.line_id for r in _run(spark, scratch_dir).collect()) == [0, 1, 2, 3, 4]
+    _write(spark, f"{scratch_dir}/arrivals", [_line(0, 10, 100, "ACME", 1, "1.00", 20), _line(9, 10, 109, "ACME", 1, "1.00", 1)])
+    table = _run(spark, scratch_dir)
+    assert sorted(r.line_id for r in table.collect()) == [0, 1, 2, 3, 4, 9]
+    assert sorted(r.line_id for r in _run(spark, scratch_dir).collect()) == [0, 1, 2, 3, 4, 9]
+
+
+def test_replayed_batch_changes_nothing(spark, scratch_dir):
+    batch = spark.createDataFrame([r for part in ARRIVALS for r in part], PURCHASE_LINES)
+    paths = f"{scratch_dir}/lines", f"{scratch_dir}/quarantine"
+    results = {"brand_totals": (streaming.brand_totals_result, f"{scratch_dir}/totals")}
+    seen = []
+    for _ in range(2):
+        streaming.handle_batch(spark, batch, 7, *paths, results)
+        seen.append([rows_of_spark(spark.read.parquet(p)) for p in (*paths, f"{scratch_dir}/totals")])
+    for once, again in zip(*seen):
+        assert_rows_equal(once, again)
+
+
+def test_return_that_empties_a_quarter_leaves_no_totals(spark, scratch_dir):
+    # Made-up arrivals: the quarter's only purchase, and its return in a later file.
+    _write(spark, f"{scratch_dir}/arrivals", [_line(1, 10, 100, "ACME", 1, "4.00", 1)])
+    results = {"totals": streaming.brand_totals_result}
+    _run(spark, scratch_dir, results)
+    assert spark.read.parquet(f"{scratch_dir}/totals").count() == 1
+    _write(spark, f"{scratch_dir}/arrivals", [_line(2, 10, 100, "ACME", -1, "-4.00", 2)])
+    _run(spark, scratch_dir, results)
+    assert spark.read.parquet(f"{scratch_dir}/totals").count() == 0
