@@ -72,7 +72,7 @@ class ItemIndex:
         parts = [split_words(pa.array([text or "" for text in x], pa.string())) for x in (questions, answers)]
         self.parts = [[p.hashes[a:b] for a, b in zip(p.first[:-1], p.first[1:])] for p in parts]
         words = [np.concatenate(x) for x in zip(*self.parts)]
-        sizes = np.array([len(x) for x in words])
+        sizes = np.array([len(x) for x in words], np.int64)
         self.passage_words = max(64, int(sizes.max(initial=0)))
         terms, owner = np.concatenate([*words, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(words)), sizes)
         vocabulary, term = np.unique(terms, return_inverse=True)

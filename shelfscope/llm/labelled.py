@@ -29,7 +29,7 @@ class Logistic:
 
     def __init__(self, features: np.ndarray, labels: np.ndarray, penalty: float = 1e-2):
         """``features``: one row per example. Without examples of both labels the share of label 1 is returned."""
-        rows = np.asarray(features, float).reshape(len(labels), -1)
+        rows = np.asarray(features, float)
         self.centre = rows.mean(0) if len(rows) else np.zeros(rows.shape[1])
         self.scale = np.maximum(rows.std(0), 1e-9) if len(rows) else np.ones(rows.shape[1])
         x = self._design(rows)

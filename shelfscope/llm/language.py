@@ -80,6 +80,8 @@ class ContextTrees:
         Contexts seen too seldom are left out until ``max_contexts`` remain.
         """
         self.langs, self.order = langs, order
+        if not langs:
+            return
         seen = np.unique(grams & np.uint64(255)).astype(np.int64)
         self.symbol = np.full(256, UNSEEN, np.uint8)
         self.symbol[seen] = np.arange(2, 2 + len(seen))

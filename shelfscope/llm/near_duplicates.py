@@ -9,7 +9,7 @@ signature; two signatures agree in a coordinate with the probability of the
 texts' weighted Jaccard similarity.
 
 Bands of coordinates bring similar texts together. Within a band, texts are
-compared with one centre and not with each other, so a group of any size gives a
+compared with two centres and not with each other, so a group of any size gives a
 number of pairs in proportion to its members. Every pair is then verified on the
 whole texts, and verified pairs are joined to groups.
 """
@@ -141,6 +141,34 @@ def weighted_jaccard(first: Column, second: Column) -> Column:
     return similarity(first, second)
 
 
+def _pairs_to_verify(met: DataFrame) -> DataFrame:
+    """Pairs (node, centre) of texts that share a key, in proportion to the rows of ``met`` (node, key).
+
+    The first centre of a key is its text that meets most others over all keys:
+    among edited copies that is their original, which is closer to each copy than
+    the copies are to one another. The second is the first text in one of four
+    random orders.
+    """
+    sizes = met.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    # Joined by one column more than grouped by, the keys are dealt out anew, and Spark can split a large one among tasks.
+    side = (F.col("key") % 2).alias("side")
+    shared = met.select("*", side).join(sizes.select("*", side), ["key", "side"]).checkpoint()
+    met_by = shared.groupBy("node").agg(F.sum("size").alias("met_by"))
+    turn = F.xxhash64("node", F.pmod("key", F.lit(4)))
+    centres = (
+        shared.join(met_by, "node")
+        .groupBy("key")
+        .agg(F.max(F.struct("met_by", "node"))["node"].alias("first"), F.max(F.struct(turn, "node"))["node"].alias("second"))
+        .select("key", F.explode(F.array_distinct(F.array("first", "second"))).alias("centre"), side)
+    )
+    return (
+        shared.join(centres, ["key", "side"])
+        .where("node <> centre")
+        .select(F.least("node", "centre").alias("node"), F.greatest("node", "centre").alias("centre"))
+        .distinct()
+    )
+
+
 def near_duplicate_groups(documents: DataFrame, least_similarity: float = 0.8, bands: int = 25, rows: int = 5) -> DataFrame:
     """Group of every document: texts joined by pairs at least ``least_similarity`` alike.
 
@@ -158,18 +186,7 @@ def near_duplicate_groups(documents: DataFrame, least_similarity: float = 0.8, b
     sketched = documents.select("doc_id", keys.alias("keys")).select("doc_id", F.element_at("keys", -1).alias("node"), "keys").checkpoint()
     nodes = sketched.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
 
-    met = sketched.select("node", F.explode(F.slice("keys", 1, F.size("keys") - 1)).alias("key")).distinct()
-    centres = met.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre < last").drop("last")
-    # Joined by one column more than grouped by, the centres are dealt out anew, and Spark can split a large band among tasks.
-    side = (F.col("key") % 2).alias("side")
-    candidates = (
-        met.select("*", side)
-        .join(centres.select("*", side), ["key", "side"])
-        .where("node <> centre")
-        .select("node", "centre")
-        .distinct()
-        .checkpoint()
-    )
+    candidates = _pairs_to_verify(sketched.select("node", F.explode(F.slice("keys", 1, F.size("keys") - 1)).alias("key")).distinct()).checkpoint()
     involved = candidates.select("node").union(candidates.select("centre")).distinct().join(nodes, "node").select("node", "first_id")
     texts = documents.select(F.col("doc_id").alias("first_id"), "text").join(involved, "first_id").select("node", "text")
     pairs = (

@@ -239,5 +239,5 @@ def fit_toxicity_scorer(sample: DataFrame, least_z: float = 4.0, background: flo
         chance = [model.rate * max(x[2] for x in s) - np.log(max(n, 1)) for s, n, k in zip(found, sizes, kinds) if s and not k]
         if chance:
             model.offset = float(np.exp(np.mean(chance) - EULER))
-    model.curve = Logistic(np.array([model.evidence(s, n) for s, n in zip(found, sizes)]).reshape(-1, 2), np.array(kinds))
+    model.curve = Logistic(np.array([model.evidence(s, n) for s, n in zip(found, sizes)]).reshape(-1, 2), np.array(kinds, int))
     return ToxicityScorer(sample.sparkSession, model)
