@@ -13,17 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.sources.shared import shared_folder
+
 
 def connected_components(edges: DataFrame, keys=()) -> DataFrame:
     """Component of every vertex of ``edges`` (columns ``keys`` + src, dst).
 
     Graphs with different ``keys`` are separate. Returns ``keys`` + vertex,
     component, where component is the smallest vertex reachable within the same
-    keys. Every round is written to the session's checkpoint folder
-    (``spark.checkpoint.dir``), which must be set and shared by all executors.
+    keys. Every round is written to the session's shared folder.
     """
-    if not edges.sparkSession.sparkContext.getCheckpointDir():
-        raise ValueError("connected_components needs a checkpoint folder: set spark.checkpoint.dir")
+    shared_folder(edges.sparkSession)
     keys = list(keys)
     undirected = (
         edges.select(*keys, "src", "dst")
