@@ -18,6 +18,7 @@ from shelfscope.llm.mixing import mix_sources
 from shelfscope.llm.near_duplicates import drop_near_duplicates
 from shelfscope.llm.queries import SHARDS, table
 from shelfscope.llm.slots import with_shard
+from shelfscope.sources.shared import shared_folder
 
 #: Bits per byte of a text that a language model makes no shorter.
 FLAT_BITS = 8.0
@@ -65,12 +66,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table documents.
 
     Each stage's result is written as Parquet to a new folder under the session's
-    checkpoint folder (``spark.checkpoint.dir``) and read again by the next one.
+    shared folder (``spark.checkpoint.dir``) and read again by the next one.
     """
-    shared = spark.sparkContext.getCheckpointDir()
-    if not shared:
-        raise ValueError("the pipeline needs a shared folder for its stages: set spark.checkpoint.dir")
-    folder = f"{shared}/corpus-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = table(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES):
         written = f"{folder}/{number}-{name}"

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.sources.shared import shared_folder
+
 #: From 2,048 characters on, a chunk ends at the next line or sentence end, or after 16,384 characters.
 CHUNK = r"(?s).{2047,16382}?(?:\n|[.!?] )|.{1,16384}"
 
@@ -45,6 +47,7 @@ def exact_duplicate_groups(documents: DataFrame) -> DataFrame:
     kept or all dropped. Rows without doc_id are kept only if no row with the same
     text has one.
     """
+    shared_folder(documents.sparkSession)
     text = F.coalesce("text", F.lit(""))
     identified = documents.select("doc_id", F.sha2(text, 256).alias("text_sha256"), chunk_identifiers(text).alias("chunks")).checkpoint()
     ambiguous = ambiguous_identifiers(identified)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.words import blocks, mix, split_words
 from shelfscope.operators.graph import connected_components
+from shelfscope.sources.shared import shared_folder
 
 SHINGLE_WORDS = 5
 LOW = np.uint64((1 << 52) - 1)
@@ -182,6 +183,7 @@ def near_duplicate_groups(documents: DataFrame, least_similarity: float = 0.8, b
     joins the group of its text; a text that only such rows have is not compared
     with others.
     """
+    shared_folder(documents.sparkSession)
     keys = band_keys(F.col("text"), bands, rows)
     sketched = documents.select("doc_id", keys.alias("keys")).select("doc_id", F.element_at("keys", -1).alias("node"), "keys").checkpoint()
     nodes = sketched.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))

@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.sources.shared import shared_folder
+
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}={0,2}"
 CONTEXT = 40
 #: Words that often name a credential.
@@ -81,6 +83,7 @@ def fit_secret_filter(findings: DataFrame, most_findings: int = 20_000, trees: i
     Learns from about ``most_findings`` of them at most, chosen by a hash of the
     candidate. Findings without a label are not used.
     """
+    shared_folder(findings.sparkSession)
     labelled = findings.where("is_secret is not null").select(*FEATURES, F.col("is_secret").cast("double").alias("is_secret"), "candidate", "doc_id")
     share = min(1.0, most_findings / max(labelled.count(), 1))
     place = F.pmod(F.xxhash64("candidate", "doc_id"), F.lit(1 << 30)) / float(1 << 30)
