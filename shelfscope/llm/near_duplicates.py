@@ -177,6 +177,8 @@ def near_duplicate_groups(documents: DataFrame, least_similarity: float = 0.8, b
     group_id (the smallest doc_id of the group), group_size and links, the number
     of verified pairs that the document's text has with different texts. With 25
     bands of 5, a pair of exactly 0.8 is missed by all bands once in 20,000 times.
+    Texts of a band are compared with its centres only, so a text that is similar
+    enough only to texts that are no centre of a shared band stays apart.
 
     Texts with the same words in the same order are one text here. All texts
     without words (null and empty ones too) form one group. A row without doc_id
