@@ -6,9 +6,9 @@ brand's actual growth score blends its standardised sales change and
 standardised growth rate; brands are ranked overall, bucketed into value
 quintiles and ranked within their category; the top quarter are winners.
 
-Cohort statistics (means, deviations, row counts) are scalar subqueries:
-Spark evaluates each once and inlines the value, so no cross join or
-single-task window is needed to put them on every row.
+Cohort statistics (means, deviations, row counts) are one row: they are
+computed when a query is built and enter its plan as constants, so the plan does
+not repeat the cohort for each of them.
 """
 
 from __future__ import annotations
@@ -94,18 +94,17 @@ def eligible_cohort(
 def growth_zscores(cohort: DataFrame) -> DataFrame:
     """Adds ``target_sales_diff`` and population z-scores over the cohort.
 
-    A z-score is NULL when its column has no spread.
+    A z-score is NULL when its column has no spread. Reads the cohort once for
+    its means and deviations.
     """
     with_diff = cohort.withColumn("target_sales_diff", F.col("target_sales") - F.col("preperiod_sales"))
     stats = with_diff.agg(
-        F.struct(
-            *[F.avg(src).alias(f"mean_{z}") for z, src in ZSCORES.items()],
-            *[F.stddev_pop(src).alias(f"sd_{z}") for z, src in ZSCORES.items()],
-        )
-    ).scalar()
+        *[F.avg(src).alias(f"mean_{z}") for z, src in ZSCORES.items()],
+        *[F.stddev_pop(src).alias(f"sd_{z}") for z, src in ZSCORES.items()],
+    ).first()
     out = with_diff
     for z, src in ZSCORES.items():
-        out = out.withColumn(z, ratio(F.col(src) - stats[f"mean_{z}"], stats[f"sd_{z}"]))
+        out = out.withColumn(z, ratio(F.col(src) - F.lit(stats[f"mean_{z}"]), F.lit(stats[f"sd_{z}"])))
     return out
 
 
@@ -131,8 +130,8 @@ def actual_ranking(scored: DataFrame) -> DataFrame:
 
 
 def winner_cutoff(ranked: DataFrame, quantile: float = WINNER_QUANTILE):
-    """The rank cutoff: ``1 + quantile * (n - 1)`` rounded half to even, as a scalar column."""
-    return ranked.agg(half_even(F.lit(1.0) + F.lit(quantile) * (F.count("*") - 1)).alias("qcut")).scalar()
+    """The rank cutoff: ``1 + quantile * (n - 1)`` rounded half to even, as a constant column; counts the rows of ``ranked``."""
+    return half_even(F.lit(1.0) + F.lit(quantile) * F.lit(ranked.count() - 1))
 
 
 def flag_winners(ranked: DataFrame, rank_col: str, cutoff, flag: str) -> DataFrame:

@@ -87,8 +87,9 @@ def actual_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def winner_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-quarter cutoff on the actual rank and each brand's winner flag."""
-    ranked = _ranked(spark, data_dir).select("brand", "category", "actual_rank")
-    cutoff = scoring.winner_cutoff(ranked)
+    scored = _scored(spark, data_dir)
+    ranked = scoring.actual_ranking(scored).select("brand", "category", "actual_rank")
+    cutoff = scoring.winner_cutoff(scored)
     return scoring.flag_winners(ranked.withColumn("qcut", cutoff), "actual_rank", F.col("qcut"), "actual_winner")
 
 
@@ -125,10 +126,10 @@ def linear_model_scoring(
 
 def model_score_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: rank, quintile, category rank and winner flag of the predicted scores."""
-    ranked = _ranked(spark, data_dir)
-    cutoff = scoring.winner_cutoff(ranked)
+    scored = _scored(spark, data_dir)
+    cutoff = scoring.winner_cutoff(scored)
     attached = scoring.attach_predictions(
-        ranked.select("brand", "category"), read_input(spark, data_dir, "predictions")
+        scored.select("brand", "category"), read_input(spark, data_dir, "predictions")
     )
     per_model = scoring.predicted_ranking(attached, ["model_id"]).withColumn("qcut", cutoff)
     return scoring.flag_winners(per_model, "pred_rank", F.col("qcut"), "predicted_winner").select(
@@ -172,8 +173,9 @@ def validation_rows(spark: SparkSession, data_dir: str, models=None) -> DataFram
     ``models`` restricts to some model ids; the cutoff is shared by all
     models and comes from the actual ranking of the whole cohort.
     """
-    ranked = _ranked(spark, data_dir)
-    cutoff = scoring.winner_cutoff(ranked)
+    scored = _scored(spark, data_dir)
+    ranked = scoring.actual_ranking(scored)
+    cutoff = scoring.winner_cutoff(scored)
     predictions = read_input(spark, data_dir, "predictions")
     if models is not None:
         predictions = predictions.where(F.col("model_id").isin(list(models)))

@@ -146,6 +146,11 @@ def test_rollup_shuffles_lines_once(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_growth_plan_does_not_repeat_the_cohort(spark):
+    plan = scoring.validation_frame(spark, MID)._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.count("FileScan") <= 10 and "Subquery" not in plan
+
+
 def test_ranks_over_several_ranges(spark):
     from shelfscope.functions.ranking import rank_rows
 
