@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators import repeat
 from shelfscope.operators.rollup import basket_brand_rollup
-from shelfscope.plans import jobs, lines
+from shelfscope.plans import jobs, lines, penetration
 from shelfscope.sources import lines_table
 from shelfscope.sources.tables import (
     market_sales_csv_rejects,
@@ -167,3 +167,15 @@ def test_market_sales_csv_from_another_tool(spark, scratch_dir):
     assert sales.count() == 1
     assert sales.select("brand").collect() == [('BIG "B", INC',)]
     assert sales.collect() == [('BIG "B", INC', "WEST", "CY2023", 12.5)]
+
+
+def test_chosen_slices_equal_the_same_slices_of_a_full_build(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "chosen")
+    jobs.ingest(spark, ODD, out)
+    jobs.build_basket_rollup(spark, out)
+    full = penetration.penetration_denominator(spark, ODD)
+    busiest = full.groupBy("category", "fis_quarter_id").count().orderBy(F.desc("count"), "category", "fis_quarter_id").first()
+    jobs.build_penetration(spark, ODD, out, [busiest.category], [busiest.fis_quarter_id])
+    built = lines_table.read_result_table(spark, os.path.join(out, "penetration_denominator")).select(full.columns)
+    chosen = full.where((F.col("category") == busiest.category) & (F.col("fis_quarter_id") == busiest.fis_quarter_id))
+    assert_rows_equal(rows_of_spark(built), rows_of_spark(chosen))
