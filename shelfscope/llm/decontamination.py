@@ -6,7 +6,8 @@ the share of the item that it covers, and one threshold fits all items. Items
 above it are retrieved by block-max WAND: lists and blocks of lists carry the
 highest weight in them, and items that cannot reach the threshold are skipped
 unseen. An item counts as leaked once both its question and its answer recur in
-the passage word for word, for the greater part.
+the passage word for word, for the greater part; an item without an answer, once
+its whole text does.
 """
 
 from __future__ import annotations
@@ -223,7 +224,7 @@ class LeakFinder:
     """
 
     def __init__(self, items: DataFrame, threshold: float = 0.6, least_overlap: float = 0.6, items_per_index: int = 20_000):
-        """``items``: item_id, text and, if there is one, answer. Without it, the last quarter of the text's words is the answer."""
+        """``items``: item_id, text and, if there is one, answer. Without it, the overlap of the whole text decides."""
         self.least_overlap = least_overlap
         answer = F.col("answer") if "answer" in items.columns else F.lit(None).cast("string")
         items = items.select("item_id", "text", answer.alias("answer")).where("text is not null").distinct()
@@ -231,12 +232,7 @@ class LeakFinder:
         self.indexes = []
         for i in range(indexes):
             part = items.where(F.pmod(F.xxhash64("text"), F.lit(indexes)) == i).orderBy("item_id", "text").collect()
-            questions, answers = [], []
-            for row in part:
-                words = row["text"].split()
-                cut = len(words) - max(1, len(words) // 4)
-                questions.append(row["text"] if row["answer"] is not None else " ".join(words[:cut]))
-                answers.append(row["answer"] if row["answer"] is not None else " ".join(words[cut:]))
+            questions, answers = [row["text"] for row in part], [row["answer"] or "" for row in part]
             index = ItemIndex([row["item_id"] for row in part], questions, answers, threshold)
             self.indexes.append(items.sparkSession.sparkContext.broadcast(index))
 

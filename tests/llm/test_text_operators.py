@@ -166,6 +166,18 @@ def test_leaks_in_odd_rows(spark, odd, empty):
     assert odd.select(F.inline(nothing)).collect() == []
 
 
+def test_leaks_of_items_that_are_not_whole(spark):
+    """Without an answer an item is found by most of its words, wherever some are missing; a given answer must recur."""
+    item = prose(40).split()
+    copies = [item[:36], item[4:], item[:38], item[:39] + ["other"], item[:20] + ["other"] + item[21:], item[:12]]
+    documents = spark.createDataFrame([(i, " ".join([prose(50), *x, prose(50)])) for i, x in enumerate(copies)], "doc_id long, text string")
+    whole = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    parted = spark.createDataFrame([(1, " ".join(item[:36]), " ".join(item[36:]))], "item_id long, text string, answer string")
+    for items, want in ((whole, {0, 1, 2, 3, 4}), (parted, {1, 4})):
+        find = decontamination.LeakFinder(items).find(F.col("text"))
+        assert {r.doc_id for r in documents.select("doc_id", F.inline(find)).collect()} == want
+
+
 def _similarity(a, b):
     shingles = []
     for text in (a, b):
