@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from shelfscope.sources.shared import shared_folder
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}={0,2}"
+#: Equals signs belong to a candidate only as padding at its end, not between a name and its value.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
 CONTEXT = 40
 #: Words that often name a credential.
 CREDENTIAL_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer)"

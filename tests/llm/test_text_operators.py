@@ -295,6 +295,16 @@ def test_mixing_meets_its_weights(spark, odd, empty):
     assert mixing.mix_sources(empty).collect() == []
 
 
+def test_secret_candidates_after_equals_signs(spark):
+    # Made-up credentials.
+    key, padded = "q7Zr/T2mXv9+LkB4nWc8YsHd", "Zm9vYmFyYmF6cXV4MTIzNA=="
+    texts = [f"AWS_SECRET_ACCESS_KEY={key}", f"https://host.example/v1?api_key={key}&page=2", f'key="{key}"', f"key='{key}' x", f"token={padded}\n", f'token="{padded}"', f"a = {key}"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.candidate): r.before for r in secret_scan.secret_candidates(documents).collect()}
+    assert {i for i, candidate in found if candidate in (key, padded)} == set(range(len(texts)))
+    assert found[0, key] == "AWS_SECRET_ACCESS_KEY=" and (0, "AWS_SECRET_ACCESS_KEY") in found
+
+
 def test_secret_filter(spark, odd, empty):
     # Made-up credentials: random hex strings. Long words and numbers are the false positives.
     rows = []
