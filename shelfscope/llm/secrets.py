@@ -78,17 +78,22 @@ def candidate_features(candidates: DataFrame, dictionary: DataFrame) -> DataFram
     )
 
 
-def fit_secret_filter(findings: DataFrame, most_findings: int = 20_000, trees: int = 20) -> PipelineModel:
+def fit_secret_filter(findings: DataFrame, examples: DataFrame | None = None, most_findings: int = 20_000, trees: int = 20) -> PipelineModel:
     """Random forest from ``findings``: FEATURES and is_secret, 1 or 0.
 
     Learns from about ``most_findings`` of them at most, chosen by a hash of the
-    candidate. Findings without a label are not used.
+    candidate. ``examples`` has the same columns and is learned from as a whole, for
+    kinds of secrets that are rare among the findings. Rows without a label are not used.
     """
     shared_folder(findings.sparkSession)
-    labelled = findings.where("is_secret is not null").select(*FEATURES, F.col("is_secret").cast("double").alias("is_secret"), "candidate", "doc_id")
+    is_secret = F.col("is_secret").cast("double").alias("is_secret")
+    labelled = findings.where("is_secret is not null").select(*FEATURES, is_secret, "candidate", "doc_id")
     share = min(1.0, most_findings / max(labelled.count(), 1))
     place = F.pmod(F.xxhash64("candidate", "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = labelled.where(place < share).select(*FEATURES, "is_secret").checkpoint()
+    chosen = labelled.where(place < share).select(*FEATURES, "is_secret")
+    if examples is not None:
+        chosen = chosen.union(examples.where("is_secret is not null").select(*FEATURES, is_secret))
+    chosen = chosen.checkpoint()
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(labelCol="is_secret", featuresCol="features", numTrees=trees, maxDepth=6, seed=7)
     return PipelineModel([rows, forest.fit(rows.transform(chosen))])
