@@ -4,11 +4,13 @@ Words that occur once in a stretch of text and once in a template are anchors.
 The longest run of anchors in the same order in both is kept, and the gaps
 between them are aligned in the same way. The share of the template's words that
 end up aligned is its coverage. Rewrapped, renumbered and lightly edited licences
-keep a high coverage, while prose that shares only common words does not.
+keep a high coverage, while prose that shares only common words does not. Variants
+of a licence differ in few words, so a template can mark words that must be there.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, bisect_right
 from math import ceil
 
@@ -89,6 +91,7 @@ class LicenseTemplates:
         vocabulary, number = np.unique(words.hashes, return_inverse=True)
         self.lookup = Lookup(vocabulary)
         self.words = [number[a:b].tolist() for a, b in zip(words.first[:-1], words.first[1:])]
+        self.required = [self._marked(text, own) for (_, text), own in zip(templates, self.words)]
         self.members = np.zeros((len(vocabulary), len(templates)), np.float32)
         for i, own in enumerate(self.words):
             self.members[own, i] = 1
@@ -96,6 +99,23 @@ class LicenseTemplates:
         self.needed = np.array([ceil(least_coverage * len(x) - 1e-9) for x in self.words])
         self.different = self.members.sum(0) - (np.array([len(x) for x in self.words]) - self.needed)
 
+    @staticmethod
+    def _marked(text: str, numbers: list[int]) -> list[list[int]]:
+        """Word numbers of each run of words that stands in double square brackets."""
+        parts = re.split(r"\[\[|\]\]", text)
+        first = np.concatenate([[0], np.cumsum(np.diff(split_words(pa.array(parts, pa.string())).first))])
+        return [numbers[first[i] : first[i + 1]] for i in range(1, len(parts), 2)]
+
+    def has_required(self, words: list[tuple[int, int]], template: int) -> bool:
+        """Whether ``words`` (place, number) have each marked run of the template, without other words between."""
+        return all(
+            any(
+                [n for _, n in words[i : i + len(run)]] == run and words[i + len(run) - 1][0] - words[i][0] == len(run) - 1
+                for i in range(len(words) - len(run) + 1)
+            )
+            for run in self.required[template]
+        )
+
     def occurrences(self, places: list[int], numbers: list[int], template: int) -> list[tuple[int, int, int]]:
         """(first word, last word, aligned words) of each stretch that covers the template enough.
 
@@ -111,8 +131,8 @@ class LicenseTemplates:
             if end - i >= needed:
                 pairs = align([n for _, n in words[i:end]], self.words[template])
                 # A stretch that starts before the licence does is tried again from its first aligned word.
-                if len(pairs) >= needed and pairs[0][0] == 0:
-                    last = i + pairs[-1][0]
+                last = i + pairs[-1][0] if pairs else i
+                if len(pairs) >= needed and pairs[0][0] == 0 and self.has_required(words[i : last + 1], template):
                     out.append((at[i], at[last], len(pairs)))
                     i = last
             i += 1

@@ -234,6 +234,23 @@ def test_patience_alignment_and_licences(spark, odd, empty):
     assert odd.select(F.inline(find)).collect() == [] and empty.select(find).collect() == []
 
 
+def test_licence_variants_are_told_apart():
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    bsd = next(text for name, text in licenses.TEMPLATES if name == "BSD-2-Clause")
+    third = "3. Neither the name of the Example Project nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    want = [
+        (gnu.format("", "2"), "GPL-2.0-or-later"), (gnu.format("", "3"), "GPL-3.0-or-later"), (gnu.format("Lesser ", "2.1"), "LGPL-2.1-or-later"),
+        (gnu.format("Lesser ", "3"), "LGPL-3.0-or-later"), (gnu.format("Affero ", "3"), "AGPL-3.0-or-later"), (gnu.format("", "7"), None),
+        (bsd, "BSD-2-Clause"), (f"{bsd} {third}", "BSD-3-Clause"), ("Licensed under the Apache License, Version 1.0.", None),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0-only"), ("Released under the MIT License.", "MIT"),
+        ("Distributed under the Boost Software License, Version 1.0. (See accompanying file)", "BSL-1.0"), ("Licensed under CC BY 3.0.", "CC-BY-3.0"),
+        ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"), ("Released under the Example License.", None), ("SPDX-License-Identifier: EPL-2.0", "EPL-2.0"),
+        ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.", "CC0-1.0"),
+    ]
+    found = licenses.LicenseTemplates(licenses.TEMPLATES, 0.8).find(pa.array([f"{TEXTS[0]} {text} {TEXTS[1]}" for text, _ in want]))
+    assert [[x["license"] for x in own] for own in found] == [[name] if name else [] for _, name in want]
+
+
 def test_exact_duplicates(odd, empty):
     rows = odd.select("doc_id", "text").collect()
     got = exact_duplicates.exact_duplicate_groups(odd).collect()
