@@ -13,23 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm.decontamination import LeakFinder
-from shelfscope.llm.language import UNDETERMINED, fit_language_identifier
+from shelfscope.llm.language import keep_known_languages
 from shelfscope.llm.mixing import mix_sources
 from shelfscope.llm.near_duplicates import drop_near_duplicates
 from shelfscope.llm.queries import SHARDS, table
 from shelfscope.llm.slots import with_shard
 from shelfscope.sources.shared import shared_folder
 
-#: Bits per byte of a text that a language model makes no shorter.
-FLAT_BITS = 8.0
-
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with letters whose code under some known language is shorter than the text itself."""
-    found = fit_language_identifier(docs).predict(F.col("text"))
-    judged = docs.select(*docs.columns, found.alias("_language"))
-    known = (F.col("_language.lang") != UNDETERMINED) & (F.col("_language.bits_per_byte") < FLAT_BITS)
-    return judged.where(known).select(docs.columns)
+    """Documents in a language that labels name, judged by how well its statistics fit."""
+    return keep_known_languages(docs)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,6 +29,9 @@ PREDICTION = "struct<lang:string,score:double,bits_per_byte:double>"
 
 BOUNDARY, UNSEEN = 0, 1
 LANE = 512
+#: Texts of two to this power bytes or more are one size class.
+LONG = 10
+FLAT_BITS = 8.0
 
 
 def _terminated(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -227,3 +230,55 @@ def fit_language_identifier(
     lang = np.array([index[x] for x in counts["lang"].to_pylist()], np.int64)
     trees = ContextTrees(langs, lang, counts["gram"].to_numpy().astype(np.uint64), counts["n"].to_numpy(), order, max_contexts)
     return LanguageIdentifier(labelled.sparkSession, trees)
+
+
+def _size_class(text: Column) -> Column:
+    return F.least(F.floor(F.log2(F.greatest(F.octet_length(text), F.lit(1)))), F.lit(LONG)).cast("int")
+
+
+def code_length_limits(labelled: DataFrame, quantile: float = 0.999, slack: float = 1.1) -> dict[str, list[float]]:
+    """Bits per byte that texts in each language of ``labelled`` stay below, by size class.
+
+    Half of the texts are judged by what the other half taught. The limit is
+    ``slack`` times the ``quantile`` of their code lengths, over all languages or
+    over the text's own, whichever is higher, so that languages with few texts to
+    learn from stay. A shorter text's limit is never below a longer one's. Texts
+    shorter than all that were judged have no limit in effect.
+    """
+    usable = labelled.select("doc_id", F.lower("text").alias("text"), "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    learned = F.pmod(F.xxhash64(F.lit("limit"), "doc_id", "text"), F.lit(2)) == 0
+    found = fit_language_identifier(usable.where(learned)).predict(F.col("text"))
+    judged = usable.where(~learned).select("lang", _size_class(F.col("text")).alias("size"), found["bits_per_byte"].alias("bits"))
+    high = F.percentile_approx("bits", quantile, 10_000).alias("high")
+    rows = judged.rollup("size", "lang").agg(high).where("size is not null").collect()
+    of_class = {(row["lang"], row["size"]): row["high"] * slack for row in rows}
+
+    def limits(lang: str | None) -> list[float]:
+        out, highest = [], 0.0
+        for size in range(LONG, -1, -1):
+            highest = max(highest, of_class.get((lang, size), 0.0))
+            out.append(highest)
+        # A class longer than any text judged takes the limit of the longest there is.
+        known = next((x for x in out if x), FLAT_BITS)
+        return [x or known for x in out][::-1]
+
+    shortest = min((size for _, size in of_class), default=0)
+    everywhere = [FLAT_BITS * 2 if size < shortest else x for size, x in enumerate(limits(None))]
+    langs = [row["lang"] for row in usable.select("lang").distinct().collect()]
+    return {lang: [max(pair) for pair in zip(everywhere, limits(lang))] for lang in langs}
+
+
+def keep_known_languages(documents: DataFrame) -> DataFrame:
+    """``documents`` in the languages that its column lang names, whether they have a label themselves or not.
+
+    A text stays if its code is as short as that of labelled texts of its length.
+    Case does not matter. Texts without letters go.
+    """
+    limits = code_length_limits(documents)
+    lowered = documents.select("doc_id", F.lower("text").alias("text"), "lang")
+    found = fit_language_identifier(lowered).predict(F.lower("text"))
+    by_lang = F.create_map(*(part for lang, by_size in limits.items() for part in (F.lit(lang), F.array(*map(F.lit, by_size))))) if limits else None
+    size = _size_class(F.col("text")) + 1
+    # Written as a function of one value, so that the prediction is computed once.
+    fits = lambda x: (x["lang"] != UNDETERMINED) & (x["bits_per_byte"] <= F.element_at(F.element_at(by_lang, x["lang"]), size))
+    return documents.where(F.exists(F.array(found), fits)) if limits else documents.where("false")

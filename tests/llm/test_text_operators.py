@@ -99,6 +99,15 @@ def test_language_of_odd_rows(odd, empty):
     assert {r.p.lang for r in odd.select(untrained.predict(F.col("text")).alias("p")).collect()} == {"und"}
 
 
+def test_texts_in_languages_without_labels_go(spark):
+    SYLLABLES["cc"] = "wyk hjo pazz umb yrg cwi tsk".split()
+    rows = [(i, prose(rng.randint(5, 300), lang), lang) for i, lang in enumerate(["aa", "bb"] * 150)]
+    rows += [(1000 + i, prose(rng.randint(100, 300), "cc"), None) for i in range(30)]
+    rows += [(2000, "Kalo miren", None), (2001, prose(200).upper(), None), (2002, prose(200, "bb"), None), (2003, "123", "aa"), (2004, None, "aa")]
+    kept = language.keep_known_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {r.doc_id for r in kept.collect()} == {*range(300), 2000, 2001, 2002}
+
+
 def test_quality_and_toxicity_learn_and_take_odd_rows(spark, odd, empty):
     good, bad = [prose(50) for _ in range(60)], [" | ".join(prose(50).split()) for _ in range(60)]
     toxic = [prose(20) + " blarghead " + prose(20) + " blargheaded " + prose(5) for _ in range(60)]
