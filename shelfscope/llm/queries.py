@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +17,17 @@ from shelfscope.llm.mixing import mix_sources
 from shelfscope.llm.near_duplicates import near_duplicate_groups
 from shelfscope.llm.quality import fit_quality_scorer
 from shelfscope.llm.slots import shard_positions
+from shelfscope.llm.token_store import write_token_store
 from shelfscope.llm.toxicity import fit_toxicity_scorer
+from shelfscope.sources.shared import shared_folder
 
 SHARDS = 24
 #: Labelled rows of each class that the quality and toxicity models learn from.
 LABELLED_ROWS = 4000
 #: Scores from here on count as label 1.
 LEAST_SCORE = 0.3
+#: Token id that closes each document.
+END_OF_DOCUMENT = 2
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -97,3 +104,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of equal texts of every document, and whether the document stays."""
     return exact_duplicate_groups(table(spark, data_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document, written to raw files and read back by way of their index."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    folder = f"{shared_folder(spark)}/tokens-{uuid.uuid4().hex}"
+    store = write_token_store(table(spark, data_dir, "documents"), folder, definition, END_OF_DOCUMENT, blanks_divide=True)
+    return store.read(store.keys).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
