@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.llm.centroids import cluster_vectors
 from shelfscope.llm.decontamination import LeakFinder
 from shelfscope.llm.exact_duplicates import exact_duplicate_groups
 from shelfscope.llm.labelled import labelled_sample
@@ -113,3 +115,15 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{shared_folder(spark)}/tokens-{uuid.uuid4().hex}"
     store = write_token_store(table(spark, data_dir, "documents"), folder, definition, END_OF_DOCUMENT, blanks_divide=True)
     return store.read(store.keys).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every whole vector of 64 components among 40, with how well its cluster and all of them fit."""
+    assigned, centroids = cluster_vectors(table(spark, data_dir, "embeddings"), clusters=40, rounds=5, dimensions=64)
+    inertia = {row["cluster"]: row["inertia"] for row in assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest() for c in centroids]
+    rows = [(i, inertia.get(i, 0), sum(inertia.values()), digest) for i, digest in enumerate(digests)]
+    facts = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(facts), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
