@@ -216,7 +216,9 @@ def repair_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     in_place = lambda *columns: F.array_sort(F.collect_list(F.struct(*columns)))
     pieces = _symbols(placed).groupBy("conv_id", "piece").agg(F.array_join(in_place("place", "symbol")["symbol"], "").alias("symbols"))
-    whole = pieces.groupBy("conv_id").agg(in_place("piece", "symbols").alias("pieces"))
+    # The search takes longer than its small input suggests, so it is dealt out to a fixed number of tasks.
+    tasks = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    whole = pieces.repartition(tasks, "conv_id").groupBy("conv_id").agg(in_place("piece", "symbols").alias("pieces"))
     plans = whole.select("conv_id", F.col("pieces.piece").alias("pieces"), repair_plan(F.col("pieces.symbols")).alias("plan"))
     plans = plans.select("conv_id", "pieces", "plan.*").checkpoint()
 

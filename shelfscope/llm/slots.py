@@ -58,8 +58,8 @@ def build_slot_map(loads: list[tuple[int, int, int]], shards: int) -> dict[int,
 def rebalance(shard_of: dict[int, int], loads: list[tuple[int, int, int]], shards: int, tolerance: float = 0.01) -> dict[int, int]:
     """``shard_of`` edited for ``shards`` shards, moving as few bytes as near equal sizes allow.
 
-    Slots leave removed shards and those more than ``tolerance`` above the mean,
-    the largest that fit the surplus first, and go to the lightest shards.
+    Slots leave removed shards and those more than ``tolerance`` above the mean, the
+    largest that bring their shard closer to it first, and go to the lightest shards.
     """
     size_of = {slot: size for slot, size, _ in loads}
     mean = sum(size_of.values()) / shards
@@ -72,7 +72,7 @@ def rebalance(shard_of: dict[int, int], loads: list[tuple[int, int, int]], shard
         total = sum(size_of[x] for x in slots)
         if total > mean * (1 + tolerance):
             for slot in sorted(slots, key=lambda x: (-size_of[x], x)):
-                if size_of[slot] and total - size_of[slot] >= mean:
+                if 0 < size_of[slot] < 2 * (total - mean):  # the shard comes closer to the mean
                     total -= size_of[slot]
                     moving.append(slot)
         totals[shard] = total

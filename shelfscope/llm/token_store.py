@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import io
 import uuid
+from array import array
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,11 @@ from shelfscope.llm.words import blocks
 
 #: A part of the index holds about this many keys at most.
 KEYS_OF_A_PART = 1 << 20
-BLOCK_BYTES = 1 << 23
-WORDS_AT_ONCE = 1 << 20
+BLOCK_BYTES = 1 << 22
+WORDS_AT_ONCE = 1 << 18
+PIECES_AT_ONCE = 1 << 13
+#: So many words are remembered at least before all are forgotten, and none of more characters.
+MOST_KNOWN, LONGEST_KNOWN = 500_000, 40
 ENTRY = np.dtype([("fingerprint", "<u4"), ("shard", "<u4"), ("place", "<u8"), ("n_tokens", "<u8")])
 
 
@@ -40,8 +44,8 @@ class Encoder:
     """Token ids of texts under a definition in the format of the tokenizers library.
 
     ``blanks_divide`` states that this tokenizer drops white space and never joins
-    what stands on both sides of it. Each distinct word is then encoded once for a
-    block of texts.
+    what stands on both sides of it. Texts are then encoded word by word, and the ids
+    of words are remembered.
     """
 
     def __init__(self, definition: str, end_id: int, blanks_divide: bool):
@@ -49,6 +53,22 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.end_id, self.blanks_divide = end_id, blanks_divide
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each of some distinct pieces, four bytes each."""
+        if len(self.known) > MOST_KNOWN:
+            self.known.clear()
+        new = [piece for piece in pieces if piece not in self.known]
+        for at in range(0, len(new), PIECES_AT_ONCE):
+            part = new[at : at + PIECES_AT_ONCE]
+            for piece, encoding in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[piece] = array("I", encoding.ids).tobytes()
+        ids = [self.known[piece] for piece in pieces]
+        for piece in new:
+            if len(piece) > LONGEST_KNOWN:
+                del self.known[piece]
+        return ids
 
     def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of all texts in turn, with the end id after each text, and where in these ids texts end."""
@@ -57,10 +77,9 @@ class Encoder:
         else:
             pieces = pa.ListArray.from_arrays(pa.array(range(len(texts) + 1), pa.int32()), texts)
         coded = pieces.flatten().dictionary_encode()
-        encodings = self.tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)
-        ids = [e.ids for e in encodings]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), "<u4", int(size.sum()))
+        ids = self._ids(coded.dictionary.to_pylist())
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), "<u4")
         begin = np.cumsum(size) - size
         which = coded.indices.to_numpy()
         text_end = pieces.offsets.to_numpy().astype(np.int64)[1:] - pieces.offsets[0].as_py()
@@ -72,9 +91,15 @@ class Encoder:
             yield np.insert(flat[source], ended, self.end_id), ended + np.arange(1, len(ended) + 1)
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str, end_id: int, blanks_divide: bool) -> Encoder:
+    """The encoder of this Python process, which outlives a task."""
+    return Encoder(definition, end_id, blanks_divide)
+
+
 def _write_payload(folder: str, encoder: tuple) -> callable:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(*encoder)
+        encode = _encoder(*encoder)
         shard = TaskContext.get().partitionId()
         name, out, place = f"ids-{shard:06d}-{uuid.uuid4().hex}", None, 0
         last, copy = object(), 0

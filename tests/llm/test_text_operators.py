@@ -288,14 +288,16 @@ def test_shards(spark, odd, empty, scratch_dir):
     sharded = slots.with_shard(odd, 4)
     assert Counter(sharded.columns) == Counter(odd.columns) and sharded.count() == odd.count()
 
-    loads = [(i, rng.randint(50, 150), 1) for i in range(1000)]
-    before = slots.build_slot_map(loads, 8)
-    after = slots.rebalance(before, loads, 9)
-    totals = Counter()
-    for slot, size, _ in loads:
-        totals[after[slot]] += size
-    assert max(totals.values()) < 1.03 * min(totals.values())
-    assert all(after[i] in (before[i], 8) for i in after)  # the new shard takes slots, the others get none
+    for seed in range(200):
+        own = random.Random(seed)
+        loads = [(i, own.randint(50, 150), 1) for i in range(1000)]
+        before = slots.build_slot_map(loads, 8)
+        after = slots.rebalance(before, loads, 9)
+        totals = Counter()
+        for slot, size, _ in loads:
+            totals[after[slot]] += size
+        assert max(totals.values()) < 1.03 * min(totals.values())
+        assert all(after[i] in (before[i], 8) for i in after)  # the new shard takes slots, the others get none
     folder = f"{scratch_dir}/maps"
     for version, assigned in enumerate((before, after)):
         slots.write_slot_map(slots.slot_table(spark, assigned, loads), folder, version)
