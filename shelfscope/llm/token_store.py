@@ -1,8 +1,9 @@
 """Documents as token ids in raw files, with an index that finds a document by its key.
 
 Documents are dealt out in order of doc_id, and each task writes one payload file:
-the ids of its documents one after another, each as a little-endian unsigned 32-bit
-integer and nothing between them. The index is dealt out by a hash of the key. Each
+the ids of its documents one after another, each as a little-endian unsigned integer
+and nothing between them. An integer takes two bytes where all ids of the tokenizer
+fit in, and four elsewhere. The index is dealt out by a hash of the key. Each
 part of it is a minimal perfect hash, which gives a key's number, and a table that
 holds under that number the key's fingerprint, payload file, place and length. So a
 document is found with one look at one part of the index, however many there are.
@@ -14,6 +15,7 @@ files of the attempts that counted. An executor may therefore be lost at any tim
 from __future__ import annotations
 
 import io
+import os
 import uuid
 from array import array
 from collections.abc import Iterator
@@ -35,8 +37,8 @@ KEYS_OF_A_PART = 1 << 20
 BLOCK_BYTES = 1 << 22
 WORDS_AT_ONCE = 1 << 18
 PIECES_AT_ONCE = 1 << 13
-#: So many words are remembered at least before all are forgotten, and none of more characters.
-MOST_KNOWN, LONGEST_KNOWN = 500_000, 40
+#: About so many words are remembered, which are the most frequent ones as a rule, and none of more characters.
+MOST_KNOWN, LONGEST_KNOWN = 800_000, 40
 ENTRY = np.dtype([("fingerprint", "<u4"), ("shard", "<u4"), ("place", "<u8"), ("n_tokens", "<u8")])
 
 
@@ -57,17 +59,14 @@ class Encoder:
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         """Ids of each of some distinct pieces, four bytes each."""
-        if len(self.known) > MOST_KNOWN:
-            self.known.clear()
-        new = [piece for piece in pieces if piece not in self.known]
+        ids = list(map(self.known.get, pieces))
+        new = [i for i, known in enumerate(ids) if known is None]
         for at in range(0, len(new), PIECES_AT_ONCE):
-            part = new[at : at + PIECES_AT_ONCE]
-            for piece, encoding in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[piece] = array("I", encoding.ids).tobytes()
-        ids = [self.known[piece] for piece in pieces]
-        for piece in new:
-            if len(piece) > LONGEST_KNOWN:
-                del self.known[piece]
+            places = new[at : at + PIECES_AT_ONCE]
+            for i, encoding in zip(places, self.tokenizer.encode_batch_fast([pieces[i] for i in places], add_special_tokens=False)):
+                ids[i] = array("I", encoding.ids).tobytes()
+        if self.blanks_divide and len(self.known) < MOST_KNOWN:
+            self.known.update((pieces[i], ids[i]) for i in new if len(pieces[i]) <= LONGEST_KNOWN)
         return ids
 
     def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -93,11 +92,19 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str, end_id: int, blanks_divide: bool) -> Encoder:
-    """The encoder of this Python process, which outlives a task."""
+    """The encoder of this Python process, which outlives a task. It keeps to the one core that a task has."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Encoder(definition, end_id, blanks_divide)
 
 
-def _write_payload(folder: str, encoder: tuple) -> callable:
+def id_bytes(definition: str, end_id: int) -> int:
+    """Bytes that each id takes in the payload."""
+    from tokenizers import Tokenizer
+
+    return 2 if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else 4
+
+
+def _write_payload(folder: str, width: int, encoder: tuple) -> callable:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(*encoder)
         shard = TaskContext.get().partitionId()
@@ -108,7 +115,7 @@ def _write_payload(folder: str, encoder: tuple) -> callable:
             ends = [place]
             for texts in blocks(batch["text"], BLOCK_BYTES):
                 for ids, ended in encode(texts):
-                    out.write(ids.tobytes())
+                    out.write(ids.astype(f"<u{width}").tobytes())
                     ends.extend((ended + place).tolist())
                     place += len(ids)
             copies = []
@@ -176,6 +183,7 @@ def _read_payload(folder: str) -> callable:
         for batch in batches:
             names = batch["file"].to_pylist()
             place, n = batch["place"].to_numpy(), batch["n_tokens"].to_numpy()
+            width = batch["width"][0].as_py() if names else 4
             at = 0
             while at < len(names):
                 # Neighbours in a file are read at once.
@@ -184,8 +192,8 @@ def _read_payload(folder: str) -> callable:
                     size, to = size + n[to], to + 1
                 if names[at] != name:
                     name, source = names[at], files.opened(f"{folder}/{names[at]}")
-                source.seek(int(place[at]) * 4)
-                payload = source.read_buffer(int(size) * 4)
+                source.seek(int(place[at]) * width)
+                payload = pa.py_buffer(np.frombuffer(source.read(int(size) * width), f"<u{width}").astype("<u4"))
                 limits = pa.py_buffer(np.append(place[at:to] - place[at], size).astype(np.int64) * 4)
                 ids = pa.Array.from_buffers(pa.large_binary(), to - at, [None, limits, payload]).cast(pa.binary())
                 part = batch.slice(at, to - at)
@@ -217,7 +225,7 @@ class TokenStore:
         """The documents with the given keys (doc_id and copy); keys that the store does not have give no row.
 
         Returns doc_id, copy, start (the ids of all documents before this one),
-        n_tokens and ids, the document's part of the payload as it is stored.
+        n_tokens and ids, each of them as a little-endian unsigned 32-bit integer.
         """
         payload = self.spark.read.parquet(f"{self.folder}/payload")
         placed = self.locate(keys).join(F.broadcast(payload), "shard").withColumn("start", F.col("ids_before") + F.col("place"))
@@ -246,16 +254,16 @@ def write_token_store(
     kind = documents.schema["doc_id"].dataType.simpleString()
     in_order = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     written = f"doc_id {kind}, copy int, shard long, file string, place long, n_tokens long"
-    encoder = (definition, end_id, blanks_divide)
-    in_order.mapInArrow(_write_payload(folder, encoder), written).write.parquet(f"{folder}/documents")
+    width = id_bytes(definition, end_id)
+    in_order.mapInArrow(_write_payload(folder, width, (definition, end_id, blanks_divide)), written).write.parquet(f"{folder}/documents")
     listed = spark.read.parquet(f"{folder}/documents")
 
     payload = listed.groupBy("shard", "file").agg(F.sum("n_tokens").alias("ids"), F.count("*").alias("documents")).orderBy("shard").collect()
     before, rows = 0, []
     for row in payload:  # one for each payload file
-        rows.append((row["shard"], row["file"], before))
+        rows.append((row["shard"], row["file"], before, width))
         before += row["ids"]
-    spark.createDataFrame(rows, "shard long, file string, ids_before long").coalesce(1).write.parquet(f"{folder}/payload")
+    spark.createDataFrame(rows, "shard long, file string, ids_before long, width int").coalesce(1).write.parquet(f"{folder}/payload")
 
     count = sum(row["documents"] for row in payload)
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-count // keys_of_a_part))

@@ -11,10 +11,10 @@ from shelfscope.llm.perfect_hash import PerfectHash
 from shelfscope.llm.token_store import TokenStore, write_token_store
 
 
-def small_tokenizer() -> str:
+def small_tokenizer(abc: int = 41) -> str:
     """A character tokenizer that drops white space and lower-cases; built for the test, not trained."""
     vocabulary = {c: i for i, c in enumerate("?abcdefghijklmnopqrstuvwxyzé.<>")}
-    tokenizer = Tokenizer(models.BPE(vocab=vocabulary | {"ab": 40, "abc": 41}, merges=[("a", "b"), ("ab", "c")], unk_token="?"))
+    tokenizer = Tokenizer(models.BPE(vocab=vocabulary | {"ab": 40, "abc": abc}, merges=[("a", "b"), ("ab", "c")], unk_token="?"))
     tokenizer.normalizer = normalizers.Lowercase()
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
     return tokenizer.to_str()
@@ -37,8 +37,8 @@ def test_equal_keys_are_an_error():
         PerfectHash.build(same, same)
 
 
-@pytest.mark.parametrize("blanks_divide", [True, False])
-def test_every_document_is_read_back(spark, scratch_dir, blanks_divide):
+@pytest.mark.parametrize("blanks_divide,abc", [(True, 41), (False, 70_000)])
+def test_every_document_is_read_back(spark, scratch_dir, blanks_divide, abc):
     rng = random.Random(3)
     texts = [" ".join("".join(rng.choices("abcxyzÉ.", k=rng.randint(1, 6))) for _ in range(rng.randint(0, 40))) for _ in range(300)]
     rows = [(i * 7 - 50, text, "x") for i, text in enumerate(texts)]
@@ -46,10 +46,10 @@ def test_every_document_is_read_back(spark, scratch_dir, blanks_divide):
     rows += [(5005, "abc", "x")] * 3 + [(5005, "cab", "x")]
     rng.shuffle(rows)
     documents = spark.createDataFrame(rows, "doc_id long, text string, copy string")
-    store = write_token_store(documents, f"{scratch_dir}/store", small_tokenizer(), 2, blanks_divide, keys_of_a_part=20)
+    store = write_token_store(documents, f"{scratch_dir}/store", small_tokenizer(abc), 2, blanks_divide, keys_of_a_part=20)
     got = store.read(store.keys).orderBy("start").collect()
 
-    tokenizer = Tokenizer.from_str(small_tokenizer())
+    tokenizer = Tokenizer.from_str(small_tokenizer(abc))
     expected = {}
     for key, text, _ in rows:
         expected.setdefault(key, []).append([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2])
