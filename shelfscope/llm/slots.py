@@ -59,7 +59,8 @@ def rebalance(shard_of: dict[int, int], loads: list[tuple[int, int, int]], shard
     """``shard_of`` edited for ``shards`` shards, moving as few bytes as near equal sizes allow.
 
     Slots leave removed shards and those more than ``tolerance`` above the mean, the
-    largest that bring their shard closer to it first, and go to the lightest shards.
+    largest that bring their shard closer to it first, and go to the lightest of the
+    other shards.
     """
     size_of = {slot: size for slot, size, _ in loads}
     mean = sum(size_of.values()) / shards
@@ -67,16 +68,17 @@ def rebalance(shard_of: dict[int, int], loads: list[tuple[int, int, int]], shard
     moving = []
     for slot, shard in shard_of.items():
         held[shard].append(slot) if shard < shards else moving.append(slot)
-    totals = {}
+    totals, givers = {}, set()
     for shard, slots in held.items():
         total = sum(size_of[x] for x in slots)
         if total > mean * (1 + tolerance):
+            givers.add(shard)
             for slot in sorted(slots, key=lambda x: (-size_of[x], x)):
                 if 0 < size_of[slot] < 2 * (total - mean):  # the shard comes closer to the mean
                     total -= size_of[slot]
                     moving.append(slot)
         totals[shard] = total
-    lightest = [(total, shard) for shard, total in totals.items()]
+    lightest = [(total, shard) for shard, total in totals.items() if shard not in givers or len(givers) == shards]
     heapq.heapify(lightest)
     edited = dict(shard_of)
     for slot in sorted(moving, key=lambda x: (-size_of[x], x)):
