@@ -59,8 +59,7 @@ def rebalance(shard_of: dict[int, int], loads: list[tuple[int, int, int]], shard
     """``shard_of`` edited for ``shards`` shards, moving as few bytes as near equal sizes allow.
 
     Slots leave removed shards and those more than ``tolerance`` above the mean, the
-    largest that bring their shard closer to it first, and go to the lightest of the
-    other shards.
+    largest that fit the surplus first, and go to the lightest of the other shards.
     """
     size_of = {slot: size for slot, size, _ in loads}
     mean = sum(size_of.values()) / shards
@@ -73,10 +72,17 @@ def rebalance(shard_of: dict[int, int], loads: list[tuple[int, int, int]], shard
         total = sum(size_of[x] for x in slots)
         if total > mean * (1 + tolerance):
             givers.add(shard)
+            given = []
             for slot in sorted(slots, key=lambda x: (-size_of[x], x)):
-                if 0 < size_of[slot] < 2 * (total - mean):  # the shard comes closer to the mean
+                if size_of[slot] and total - size_of[slot] >= mean:
                     total -= size_of[slot]
-                    moving.append(slot)
+                    given.append(slot)
+            # One more, the smallest left, if that brings the shard closer to the mean.
+            smallest = min((size_of[x], x) for x in set(slots) - set(given) if size_of[x])
+            if smallest[0] < 2 * (total - mean):
+                total -= smallest[0]
+                given.append(smallest[1])
+            moving += given
         totals[shard] = total
     lightest = [(total, shard) for shard, total in totals.items() if shard not in givers or len(givers) == shards]
     heapq.heapify(lightest)
