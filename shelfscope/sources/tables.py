@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscope.sources import schemas
+from shelfscope.sources.shared import shared_folder
 
 
 def table_path(folder: str, name: str) -> str:
@@ -101,27 +102,62 @@ def write_table(df: DataFrame, target: str, partition_by=None, mode: str = "over
     """Replace a result table (a path or a catalog table name) as a whole.
 
     With ``partition_by`` the table is partitioned on those columns; partitions
-    that ``df`` has no rows for are gone afterwards.
+    that ``df`` has no rows for are empty afterwards. If the rows cannot be
+    computed, the table at a path stays as it was.
     """
-    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
-    if partition_by:
-        cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-        writer = writer.partitionBy(*cols)
-    if "/" in target:
-        writer.parquet(target)
+    columns = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+    if "/" not in target:
+        df.write.mode(mode).partitionBy(*columns).saveAsTable(target)
+    elif mode != "overwrite":
+        df.write.mode(mode).partitionBy(*columns).parquet(target)
+    elif columns:
+        replace_partitions(df, target, columns)
     else:
-        writer.saveAsTable(target)
+        _computed(df).write.mode(mode).parquet(target)
 
 
-def replace_partition(df: DataFrame, path: str, column: str, value) -> None:
-    """Replace the partition ``column=value`` of the table at ``path`` by ``df``, all others staying.
+def _computed(df: DataFrame) -> DataFrame:
+    """``df`` with its rows computed and stored, so that writing them elsewhere is only a copy."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
 
-    ``df`` may be empty: the partition then holds a file without rows. The value
-    must be a number or made of letters, digits, dots, dashes and underscores.
+
+def replace_partitions(df: DataFrame, path: str, partition_by, values=None) -> None:
+    """Replace partitions of the table at ``path`` by the rows of ``df``.
+
+    Without ``values`` all partitions are replaced. Otherwise ``values`` are those of
+    the first partition column that ``df`` has rows for or that should be empty; all
+    other partitions stay. Values must be numbers or made of letters, digits, dots,
+    dashes and underscores.
+
+    Spark moves the new files in once all are written, so a run that fails before
+    then changes nothing. Partitions left without rows are emptied after that.
     """
-    if not re.fullmatch(r"[\w.-]+", str(value)):
-        raise ValueError(f"not a partition value: {value!r}")
-    df.drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+    columns = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+    if any(not re.fullmatch(r"[\w.-]+", str(value)) for value in values or []):
+        raise ValueError(f"not partition values: {values!r}")
+    spark = df.sparkSession
+    files = lambda: set(spark.read.schema(df.schema).parquet(path).inputFiles()) if path_exists(spark, path) else set()
+    before = files()
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+    after = files()
+    left_over = {os.path.dirname(file) for file in before & after}
+    if values is not None:
+        named = {f"{columns[0]}={value}" for value in values}
+        left_over = {folder for folder in left_over if named & set(folder.split("/"))}
+        missing = named - {part for file in after for part in file.split("/")}
+        left_over |= {f"{path.rstrip('/')}/{part}" for part in missing}
+    nothing = spark.createDataFrame([], df.drop(*columns).schema)
+    for folder in sorted(left_over):
+        nothing.write.mode("overwrite").parquet(folder)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store the path names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
 
 
 def write_sorted_table(df: DataFrame, target: str, order_by, partition_by=None) -> None:
@@ -132,7 +168,7 @@ def write_sorted_table(df: DataFrame, target: str, order_by, partition_by=None)
 
 def write_report_csv(df: DataFrame, path: str) -> None:
     """Write a small report as CSV with a header line."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    _computed(df).coalesce(1).write.mode("overwrite").option("header", True).csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema) -> DataFrame:

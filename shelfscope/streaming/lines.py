@@ -29,10 +29,10 @@ from pyspark.sql import types as T
 
 from shelfscope.operators import repeat
 from shelfscope.operators.rollup import basket_brand_rollup
-from shelfscope.sources.lines import LINE_COLUMNS, quarantined_lines, usable_lines
-from shelfscope.sources.lines_table import PARTITION, QUARANTINE_PARTITION, path_exists, refresh_partitions
+from shelfscope.sources.lines import LINE_COLUMNS, usable_lines
+from shelfscope.sources.lines_table import PARTITION, refresh_partitions, write_quarantine
 from shelfscope.sources.schemas import PURCHASE_LINES
-from shelfscope.sources.tables import replace_partition
+from shelfscope.sources.tables import path_exists
 
 BATCH_COLUMN = "load_batch"
 TABLE_SCHEMA = T.StructType([*PURCHASE_LINES.fields, T.StructField(BATCH_COLUMN, T.StringType())])
@@ -76,7 +76,7 @@ def handle_batch(
     label = f"batch-{batch_id:012d}"
     batch = batch.persist()
     try:
-        replace_partition(quarantined_lines(batch), quarantine_path, QUARANTINE_PARTITION, label)
+        write_quarantine(batch, quarantine_path, label)
         usable = usable_lines(batch)
         quarters = sorted(r[0] for r in usable.select(PARTITION).distinct().collect())
         if path_exists(spark, lines_path):
@@ -96,7 +96,7 @@ def handle_batch(
         return
     lines = read_streamed_lines(spark, lines_path).where(F.col(PARTITION).isin(quarters))
     for name, (build, path) in results.items():
-        refresh_partitions(spark, build(lines), path, quarters, RESULT_ORDER.get(name))
+        refresh_partitions(build(lines), path, quarters, RESULT_ORDER.get(name))
 
 
 def start_lines_stream(
