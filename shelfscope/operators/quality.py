@@ -7,7 +7,9 @@ quarter had closed (late lines change closed-quarter results).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -76,3 +78,28 @@ def late_lines_report(lines: DataFrame, calendar: DataFrame) -> DataFrame:
             F.floor(delay / F.lit(_MICROS_PER_DAY)).cast("int").alias("max_delay_days"),
         )
     )
+
+
+def brand_key(brand) -> Column:
+    """A brand's spelling without white space around it, in upper case."""
+    return F.upper(F.regexp_replace(brand, r"(?U)^\s+|\s+$", ""))
+
+
+def unmatched_brand_names(tables: dict[str, DataFrame], known: DataFrame) -> DataFrame:
+    """Brands of each table that are spelled like no brand of ``known``, with the known spelling meant.
+
+    Joins on the brand lose the rows of such brands. One row per table and spelling,
+    with the number of its rows and the known brand that differs in upper case or
+    outer white space only: the first in binary order if there are several, NULL if
+    there is none.
+    """
+    spelled = [table.select(F.lit(name).alias("source_table"), "brand").where(F.col("brand").isNotNull()) for name, table in tables.items()]
+    counted = reduce(DataFrame.union, spelled).groupBy("source_table", "brand").agg(F.count("*").alias("table_rows"))
+    brands = known.select("brand").where(F.col("brand").isNotNull()).distinct()
+    meant = brands.groupBy(brand_key("brand").alias("_key")).agg(F.min("brand").alias("suggested_brand"))
+    return (
+        counted.join(brands, "brand", "left_anti")
+        .withColumn("_key", brand_key("brand"))
+        .join(meant, "_key", "left")
+        .select("source_table", "brand", "table_rows", "suggested_brand")
+    )

@@ -80,6 +80,43 @@ def repeat_rate(baskets: DataFrame, period: str = "fis_quarter_id") -> DataFrame
     )
 
 
+def new_buyer_retention(baskets: DataFrame, quarters: DataFrame) -> DataFrame:
+    """How many of a brand's new buyers still buy it in each later quarter.
+
+    ``quarters`` has fis_quarter_id and position, which numbers the quarters from 0 in
+    order of time. A household is new to a brand in a category in the first quarter
+    in which it buys it there. The quarters in which it does are gathered once per
+    household and brand, and give both its first purchase and its later activity.
+    Quarters in which none of the new buyers came back have a row too.
+    """
+    last = quarters.agg(F.max("position")).first()[0]
+    bought = (
+        _named(baskets)
+        .join(quarters, "fis_quarter_id")
+        .groupBy("category", "brand", "hshd_id")
+        .agg(F.collect_set("position").alias("positions"))
+    )
+    first = F.array_min("positions").alias("first")
+    active = bought.select("category", "brand", first, F.explode("positions").alias("position"))
+    counted = active.groupBy("category", "brand", "first", "position").agg(F.count("*").alias("hhs"))
+    # From here on there is one row per brand and first quarter, with a count for each quarter.
+    cohorts = counted.groupBy("category", "brand", "first").agg(
+        F.map_from_entries(F.collect_list(F.struct("position", "hhs"))).alias("active")
+    )
+    new = F.element_at("active", F.col("first"))
+    every = cohorts.withColumn("new_hhs", new).select("*", F.explode(F.sequence("first", F.lit(last))).alias("position"))
+    active_hhs = F.coalesce(F.try_element_at("active", F.col("position")), F.lit(0).cast("bigint"))
+    return every.join(quarters.select(F.col("fis_quarter_id").alias("first_quarter_id"), F.col("position").alias("first")), "first").select(
+        "category",
+        "brand",
+        "first_quarter_id",
+        (F.col("position") - F.col("first")).cast("int").alias("quarters_since"),
+        "new_hhs",
+        active_hhs.alias("active_hhs"),
+        ratio(active_hhs, "new_hhs").alias("retention"),
+    )
+
+
 def brand_summary(baskets: DataFrame, period: str = "fis_quarter_id") -> DataFrame:
     """Brand totals and repeat rate from one household-level aggregate.
 

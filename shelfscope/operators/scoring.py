@@ -108,7 +108,8 @@ def growth_zscores(cohort: DataFrame) -> DataFrame:
     return out
 
 
-def _blend(z_size: str, z_growth: str, size_weight: float):
+def blended_score(z_size: str, z_growth: str, size_weight: float):
+    """Growth score from two standardised columns; the size score alone where growth is exactly average."""
     return F.when(rounded(z_growth) == 0, F.col(z_size)).otherwise(
         F.lit(size_weight) * F.col(z_size) + F.lit(1.0 - size_weight) * F.col(z_growth)
     )
@@ -121,7 +122,7 @@ def composite_score(zscores: DataFrame, size_col: str = "std_fyr3diff", growth_c
     Rows without a growth z-score are dropped; when the growth z-score is
     exactly 0 (growth at the cohort mean) the score is ``size_col`` alone.
     """
-    return zscores.where(F.col(growth_col).isNotNull()).withColumn(name, _blend(size_col, growth_col, size_weight))
+    return zscores.where(F.col(growth_col).isNotNull()).withColumn(name, blended_score(size_col, growth_col, size_weight))
 
 
 def actual_ranking(scored: DataFrame) -> DataFrame:

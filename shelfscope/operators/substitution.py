@@ -240,6 +240,38 @@ def substitution_scores(purchases: DataFrame, min_xy: int = 1) -> DataFrame:
     return pair_distances(pair_chi_square(pair_expectations(pair_contingency(purchases, min_xy)), min_xy))
 
 
+def delisting_impact(household_brands: DataFrame, scores: DataFrame) -> DataFrame:
+    """Where each brand's sales would go if it were delisted.
+
+    ``household_brands`` has one row per slice, household and kept brand with
+    hh_upc_spend and hh_num_upcs. What households spend that buy no other brand is
+    lost. The rest moves to the brand's substitutes in proportion to their share of
+    its substitution score (``scores``). A brand without substitutes loses all. The
+    row with a NULL receiving_brand holds the loss, so a brand's rows add up to its
+    sales.
+    """
+    spent = household_brands.groupBy(*SLICE, "brand").agg(
+        F.sum("hh_upc_spend").cast("double").alias("spend"),
+        F.coalesce(F.sum(F.when(F.col("hh_num_upcs") == 1, F.col("hh_upc_spend"))), F.lit(0)).cast("double").alias("exclusive"),
+    )
+    receivers = (
+        scores.where(F.col("brand_x").isNotNull())
+        .groupBy(*SLICE, F.col("brand_x").alias("brand"))
+        .agg(F.collect_list(F.struct(F.col("brand_y").alias("receiving_brand"), F.col("chi_sq_pct").alias("share"))).alias("receivers"))
+    )
+    lost = F.when(F.col("receivers").isNull(), F.col("spend")).otherwise(F.col("exclusive"))
+    moved = F.transform(
+        F.coalesce("receivers", F.array().cast(receivers.schema["receivers"].dataType)),
+        lambda x: F.struct(x["receiving_brand"].alias("receiving_brand"), ((F.col("spend") - F.col("exclusive")) * x["share"]).alias("expected_spend")),
+    )
+    nowhere = F.array(F.struct(F.lit(None).cast("string").alias("receiving_brand"), lost.alias("expected_spend")))
+    return (
+        spent.join(receivers, [*SLICE, "brand"], "left")
+        .select(*SLICE, "brand", "spend", F.inline(F.concat(nowhere, moved)))
+        .select(*SLICE, "brand", "receiving_brand", "expected_spend", ratio("expected_spend", "spend").alias("spend_share"))
+    )
+
+
 def top_substitutes(scores: DataFrame, k: int = 5) -> DataFrame:
     """Each brand's ``k`` closest substitutes by share of its substitution score."""
     w = Window.partitionBy(*SLICE, "brand_x").orderBy(F.col("chi_sq_pct").desc(), F.col("brand_y").asc())

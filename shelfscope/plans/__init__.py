@@ -10,14 +10,15 @@ tests compare both.
 from __future__ import annotations
 
 import os
+import re
 
 _HERE = os.path.dirname(__file__)
 
 
 def reference_sql(name: str) -> str:
-    """The SQL statement of query ``name``."""
+    """The SQL statement of query ``name``. Where it names another query in braces, that one's rows are read."""
     with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
-        return fh.read()
+        return re.sub(r"\{([a-z_]{2,})\}", lambda used: f"({reference_sql(used[1])}\n)", fh.read())
 
 
 def has_reference_sql(name: str) -> bool:

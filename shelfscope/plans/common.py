@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shelfscope.operators.rollup import ROLLUP_KEYS, basket_brand_rollup
 from shelfscope.sources.lines import usable_lines
@@ -42,6 +44,13 @@ def with_fiscal_year(df: DataFrame, calendar: DataFrame) -> DataFrame:
     return df.join(calendar.select("fis_week_id", "fis_year"), "fis_week_id")
 
 
+def ordered_quarters(calendar: DataFrame) -> DataFrame:
+    """Every fiscal quarter with its position, from 0 in order of time (a handful of rows per year)."""
+    begins = calendar.groupBy("fis_quarter_id").agg(F.min("week_start").alias("begins"))
+    place = F.row_number().over(Window.orderBy("begins", "fis_quarter_id")) - 1
+    return begins.select("fis_quarter_id", place.alias("position"))
+
+
 def yearly_lines(spark: SparkSession, data_dir: str, columns=None, where=None, dealt_by=()) -> DataFrame:
     """Clean lines carrying the fiscal year of their week."""
     cols = None if columns is None else [*columns, "fis_week_id"]

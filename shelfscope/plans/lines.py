@@ -31,3 +31,9 @@ def late_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fiscal quarter, usable lines and spend that arrived after the quarter closed."""
     lines = common.lines(spark, data_dir, ["fis_quarter_id", "net_spend_amt", "loaded_at"])
     return quality.late_lines_report(lines, read_input(spark, data_dir, "fiscal_calendar"))
+
+
+def unmatched_brand_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand spellings in each table that match no brand of the feature table, with the spelling meant."""
+    tables = {name: read_input(spark, data_dir, name) for name in ("purchase_lines", "brand_universe", "market_sales", "predictions")}
+    return quality.unmatched_brand_names(tables, read_input(spark, data_dir, "brand_features"))

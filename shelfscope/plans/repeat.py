@@ -43,3 +43,9 @@ def repeat_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
         common.baskets(spark, data_dir), read_input(spark, data_dir, "fiscal_calendar")
     )
     return repeat.repeat_rate(baskets, period="fis_year")
+
+
+def new_buyer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each brand's new buyers still buy it one, two or more quarters later."""
+    quarters = common.ordered_quarters(read_input(spark, data_dir, "fiscal_calendar"))
+    return repeat.new_buyer_retention(common.baskets(spark, data_dir), quarters)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfscope.operators import substitution as sub
 from shelfscope.operators.graph import connected_components
 from shelfscope.operators.penetration import empty_slices, slice_grid
-from shelfscope.plans import common
+from shelfscope.plans import common, loyalty
 from shelfscope.sources.tables import read_input
 
 #: Least number of households that must have bought both brands of a scored pair.
@@ -89,6 +89,13 @@ def top_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sub.top_substitutes(sub.substitution_scores(_purchases(spark, data_dir), MIN_XY), k=5)
 
 
+def delisting_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each in-scope brand's sales would go if it left the shelf: lost, or to which substitutes."""
+    universe = _universe(spark, data_dir).select("brand", *sub.SLICE).distinct()
+    bought = loyalty.household_brand_count(spark, data_dir).join(universe, ["brand", *sub.SLICE], "left_semi")
+    return sub.delisting_impact(bought, sub.substitution_scores(_purchases(spark, data_dir), MIN_XY))
+
+
 def substitute_brand_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brands linked directly or through others by scored substitution pairs."""
     edges = pair_chi_square(spark, data_dir).select(
