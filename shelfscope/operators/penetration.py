@@ -21,7 +21,7 @@ households at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import ratio
@@ -157,3 +157,28 @@ def adjusted_penetration(base: DataFrame, buyers: DataFrame, period: str = "fis_
             ratio("brand_hhs", "tot_hhs").alias("hh_penetration"),
         )
     )
+
+
+def distribution_gaps(baskets: DataFrame, brands: DataFrame) -> DataFrame:
+    """Stores that sell a category but not a given brand, by fiscal year, with what the brand could earn there.
+
+    ``baskets`` is the rollup with fis_year; ``brands`` lists brand and category. A
+    brand is expected to take the share of category sales that it has in the stores
+    which sell it. The result has one row per brand and store at most, however many
+    households there are.
+    """
+    store, brand = ["category", "fis_year", "store_id"], ["category", "brand", "fis_year"]
+    known = baskets.where(F.col("category").isNotNull() & F.col("store_id").isNotNull())
+    spend = lambda name: F.coalesce(F.sum("spend"), F.lit(0)).cast("decimal(38,4)").alias(name)
+    sold = known.where(F.col("brand").isNotNull()).groupBy(*brand, "store_id").agg(spend("brand_spend"))
+    stores = known.groupBy(*store).agg(spend("category_spend"))
+    listed = sold.select(*brand).distinct().join(brands.select("brand", "category").distinct(), ["brand", "category"], "left_semi")
+    every = listed.join(stores, ["category", "fis_year"]).join(sold, [*brand, "store_id"], "left")
+    over_stores = Window.partitionBy(*brand)
+    sells = F.col("brand_spend").isNotNull()
+    share = ratio(F.sum("brand_spend").over(over_stores), F.sum(F.when(sells, F.col("category_spend"))).over(over_stores))
+    return (
+        every.withColumn("brand_share", share)
+        .where(~sells)
+        .select(*brand, "store_id", "category_spend", "brand_share", (F.col("category_spend").cast("double") * F.col("brand_share")).alias("expected_spend"))
+    )

@@ -13,7 +13,7 @@ not repeat the cohort for each of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,6 +108,13 @@ def growth_zscores(cohort: DataFrame) -> DataFrame:
     return out
 
 
+def growth_zscores_within(cohort: DataFrame, groups: list[str]) -> DataFrame:
+    """``growth_zscores`` with each group of brands standardised by itself."""
+    group = Window.partitionBy(*groups)
+    out = cohort.withColumn("target_sales_diff", F.col("target_sales") - F.col("preperiod_sales"))
+    return out.withColumns({z: ratio(F.col(x) - F.avg(x).over(group), F.stddev_pop(x).over(group)) for z, x in ZSCORES.items()})
+
+
 def blended_score(z_size: str, z_growth: str, size_weight: float):
     """Growth score from two standardised columns; the size score alone where growth is exactly average."""
     return F.when(rounded(z_growth) == 0, F.col(z_size)).otherwise(
@@ -130,9 +137,14 @@ def actual_ranking(scored: DataFrame) -> DataFrame:
     return score_ranks(scored, "actual_score", "actual_rank", "actual_decile", "actual_category_rank")
 
 
+def cutoff_rank(size, quantile: float = WINNER_QUANTILE):
+    """The last winning rank among ``size`` brands."""
+    return half_even(F.lit(1.0) + F.lit(quantile) * (size - 1))
+
+
 def winner_cutoff(ranked: DataFrame, quantile: float = WINNER_QUANTILE):
     """The rank cutoff: ``1 + quantile * (n - 1)`` rounded half to even, as a constant column; counts the rows of ``ranked``."""
-    return half_even(F.lit(1.0) + F.lit(quantile) * F.lit(ranked.count() - 1))
+    return cutoff_rank(F.lit(ranked.count()), quantile)
 
 
 def flag_winners(ranked: DataFrame, rank_col: str, cutoff, flag: str) -> DataFrame:

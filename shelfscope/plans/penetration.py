@@ -142,3 +142,9 @@ def penetration_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     yearly = common.with_fiscal_year(common.baskets(spark, data_dir), read_input(spark, data_dir, "fiscal_calendar"))
     base = penetration.penetration_base(_brand_rows(yearly), yearly, period="fis_year")
     return penetration.adjusted_penetration(base, repeat.brand_totals(yearly, period="fis_year"), period="fis_year")
+
+
+def distribution_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores that sell a category but not one of its in-scope brands, and what the brand could earn there."""
+    yearly = common.with_fiscal_year(common.baskets(spark, data_dir), read_input(spark, data_dir, "fiscal_calendar"))
+    return penetration.distribution_gaps(yearly, _universe(spark, data_dir))

@@ -6,13 +6,17 @@ dropped for arriving late or out of order, whatever its time of sale or load.
 Each micro-batch is handled by an idempotent ``foreachBatch``:
 
 * usable lines whose ``line_id`` the clean lines table does not have yet are
-  written to it, partitioned by ``fis_quarter_id`` and then by the micro-batch
-  id. Only the ids of the batch's quarters are looked up, and what this very
-  batch wrote before a crash is left out;
+  written to it, partitioned by ``fis_quarter_id``, household bucket and
+  micro-batch id. Ids are looked up only in the buckets that the batch touches, and
+  what this very batch wrote before a crash is left out;
 * unusable lines go to the quarantine table, partitioned by the micro-batch id;
-* result tables (brand totals, repeat rate) are rebuilt for the quarters
-  the batch touched, from all lines of those quarters, so a late return
-  nets against its basket however late it comes.
+* brand figures are kept per quarter and household bucket, and rebuilt for the
+  touched ones from all of their lines, so a late return nets against its basket
+  however late it comes. A household is in one bucket only, so these figures add up
+  to the result tables (brand totals, repeat rate), which are small.
+
+What a batch reads therefore follows the households in it, not the size of the
+quarter. More buckets make that finer, at the price of more files.
 
 After a crash Structured Streaming replays the unfinished batch with the same
 id and the same rows, which rewrites the same partitions: no line is lost or
@@ -22,20 +26,24 @@ doubled, however often the stream is stopped and restarted.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfscope.functions.columns import ratio
 from shelfscope.operators import repeat
 from shelfscope.operators.rollup import basket_brand_rollup
 from shelfscope.sources.lines import LINE_COLUMNS, usable_lines
-from shelfscope.sources.lines_table import PARTITION, refresh_partitions, write_quarantine
+from shelfscope.sources.lines_table import PARTITION, read_result_table, refresh_partitions, write_quarantine
 from shelfscope.sources.schemas import PURCHASE_LINES
 from shelfscope.sources.tables import path_exists
 
 BATCH_COLUMN = "load_batch"
-TABLE_SCHEMA = T.StructType([*PURCHASE_LINES.fields, T.StructField(BATCH_COLUMN, T.StringType())])
+BUCKET = "household_bucket"
+HOUSEHOLD_BUCKETS = 16
+TABLE_SCHEMA = T.StructType([*PURCHASE_LINES.fields, T.StructField(BUCKET, T.IntegerType()), T.StructField(BATCH_COLUMN, T.StringType())])
 
 
 def read_lines_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,19 +59,45 @@ def read_streamed_lines(spark: SparkSession, lines_path: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).parquet(lines_path).select(*LINE_COLUMNS)
 
 
-def brand_totals_result(lines: DataFrame) -> DataFrame:
-    """Brand totals from clean lines (for :func:`start_lines_stream` ``results``)."""
-    return repeat.brand_totals(basket_brand_rollup(lines))
+def brand_figures(lines: DataFrame) -> DataFrame:
+    """Brand figures of whole household buckets, given their clean lines with the bucket.
+
+    One row per category, brand, quarter and bucket, and one without brand for each
+    bucket, so that a bucket whose purchases were all returned is still written.
+    """
+    part = F.struct(PARTITION, BUCKET)
+    baskets = basket_brand_rollup(lines.withColumn("part", part), period="part")
+    figures = repeat.brand_summary(baskets, period="part").drop("brand_repeatrate_adj")
+    parts = lines.select(part.alias("part")).distinct()
+    return figures.unionByName(parts, allowMissingColumns=True).select("*", "part.*").drop("part")
+
+
+def _added_up(figures: DataFrame, *columns: str) -> DataFrame:
+    brands = figures.where(F.col("brand").isNotNull()).groupBy("category", "brand", PARTITION)
+    return brands.agg(*(F.sum(x).alias(x) for x in columns))
 
 
-def repeat_rate_result(lines: DataFrame) -> DataFrame:
-    """Repeat rate from clean lines (for :func:`start_lines_stream` ``results``)."""
-    return repeat.repeat_rate(basket_brand_rollup(lines))
+def brand_totals_result(figures: DataFrame) -> DataFrame:
+    """Brand totals from brand figures (for :func:`start_lines_stream` ``results``)."""
+    totals = _added_up(figures, "brand_spend", "brand_units", "brand_hhs")
+    return totals.withColumn("brand_spend", F.col("brand_spend").cast("decimal(38,4)"))
+
+
+def repeat_rate_result(figures: DataFrame) -> DataFrame:
+    """Repeat rate from brand figures (for :func:`start_lines_stream` ``results``)."""
+    rates = _added_up(figures, "brand_hhs", "brand_repeats", "brand_repeaters")
+    return rates.withColumn("brand_repeatrate_adj", ratio("brand_repeats", "brand_hhs"))
 
 
 RESULT_ORDER = {"repeat_rate": ["category", "brand", PARTITION]}
 
 
+def _in_parts(parts: dict[int, list[int]]) -> Column:
+    """Rows of the given household buckets of each quarter; prunes partitions."""
+    chosen = ((F.col(PARTITION) == quarter) & F.col(BUCKET).isin(buckets) for quarter, buckets in parts.items())
+    return reduce(Column.__or__, chosen, F.lit(False))
+
+
 def handle_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -71,32 +105,46 @@ def handle_batch(
     lines_path: str,
     quarantine_path: str,
     results: dict[str, tuple[Callable[[DataFrame], DataFrame], str]],
+    buckets: int = HOUSEHOLD_BUCKETS,
 ) -> None:
-    """Write one micro-batch and refresh the results of its quarters."""
+    """Write one micro-batch and bring the results of its quarters up to date."""
     label = f"batch-{batch_id:012d}"
     batch = batch.persist()
     try:
         write_quarantine(batch, quarantine_path, label)
-        usable = usable_lines(batch)
-        quarters = sorted(r[0] for r in usable.select(PARTITION).distinct().collect())
+        usable = usable_lines(batch).withColumn(BUCKET, F.pmod(F.xxhash64("hshd_id"), F.lit(buckets)).cast("int"))
+        touched = usable.groupBy(PARTITION).agg(F.sort_array(F.collect_set(BUCKET)).alias("parts")).collect()
+        parts = {row[PARTITION]: row["parts"] for row in touched}
         if path_exists(spark, lines_path):
-            written = spark.read.schema(TABLE_SCHEMA).parquet(lines_path).where(F.col(PARTITION).isin(quarters))
+            written = spark.read.schema(TABLE_SCHEMA).parquet(lines_path).where(_in_parts(parts))
             known = written.where(F.col(BATCH_COLUMN) != label).select("line_id")
-            usable = usable.join(known, "line_id", "left_anti").select(*LINE_COLUMNS)
+            usable = usable.join(known, "line_id", "left_anti")
         (
-            usable.withColumn(BATCH_COLUMN, F.lit(label))
+            usable.select(*LINE_COLUMNS, BUCKET, F.lit(label).alias(BATCH_COLUMN))
+            .hint("rebalance", F.col(PARTITION), F.col(BUCKET))  # few files for each, however large it is
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION, BATCH_COLUMN)
+            .partitionBy(PARTITION, BUCKET, BATCH_COLUMN)
             .parquet(lines_path)
         )
     finally:
         batch.unpersist()
-    if not quarters or not results:
+    if not parts or not results:
         return
-    lines = read_streamed_lines(spark, lines_path).where(F.col(PARTITION).isin(quarters))
+    lines = spark.read.schema(TABLE_SCHEMA).parquet(lines_path).where(_in_parts(parts))
+    figures_path = f"{lines_path.rstrip('/')}-brand-figures"
+    (
+        brand_figures(lines)
+        .hint("rebalance", F.col(PARTITION), F.col(BUCKET))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION, BUCKET)
+        .parquet(figures_path)
+    )
+    quarters = sorted(parts)
+    figures = read_result_table(spark, figures_path).where(F.col(PARTITION).isin(quarters))
     for name, (build, path) in results.items():
-        refresh_partitions(build(lines), path, quarters, RESULT_ORDER.get(name))
+        refresh_partitions(build(figures), path, quarters, RESULT_ORDER.get(name))
 
 
 def start_lines_stream(
@@ -109,12 +157,14 @@ def start_lines_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
+    buckets: int = HOUSEHOLD_BUCKETS,
 ):
     """Start the ingestion stream; returns the ``StreamingQuery``.
 
-    ``results`` maps a name to ``(build, path)``: ``build`` turns clean lines
-    into a result partitioned by ``fis_quarter_id``, kept current at
-    ``path``. ``available_now`` processes what has arrived and stops, which
+    ``results`` maps a name to ``(build, path)``: ``build`` turns brand figures (see
+    ``brand_figures``) into a result by ``fis_quarter_id``, kept current at
+    ``path``. The figures themselves are kept beside the lines table. ``buckets``
+    must stay the same for a table. ``available_now`` processes what has arrived and stops, which
     suits scheduled runs; otherwise the stream runs until stopped.
     """
     results = dict(results or {})
@@ -122,7 +172,7 @@ def start_lines_stream(
     writer = (
         stream.writeStream.option("checkpointLocation", checkpoint_dir)
         .queryName(f"shelfscope_lines_{abs(hash(lines_path)) % 10**8}")
-        .foreachBatch(lambda df, bid: handle_batch(spark, df, bid, lines_path, quarantine_path, results))
+        .foreachBatch(lambda df, bid: handle_batch(spark, df, bid, lines_path, quarantine_path, results, buckets))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -116,3 +116,20 @@ def test_return_that_empties_a_quarter_leaves_no_totals(spark, scratch_dir):
     _write(spark, f"{scratch_dir}/arrivals", [_line(2, 10, 100, "ACME", -1, "-4.00", 2)])
     _run(spark, scratch_dir, results)
     assert spark.read.parquet(f"{scratch_dir}/totals").count() == 0
+
+
+def test_a_batch_rebuilds_only_the_buckets_of_its_households(spark, scratch_dir):
+    # Made-up arrivals: many households first, then one more basket and a late return of one household.
+    rows = [_line(i, i, 100 + i, "ACME", 1, "4.00", 1) for i in range(60)]
+    late = [_line(100, 7, 500, "ACME", 1, "5.00", 9), _line(101, 7, 107, "ACME", -1, "-4.00", 9)]
+    results = {"totals": (streaming.brand_totals_result, f"{scratch_dir}/totals")}
+    files = lambda: set(spark.read.parquet(f"{scratch_dir}/lines-brand-figures").inputFiles())
+    seen = []
+    for number, part in enumerate((rows, late)):
+        streaming.handle_batch(
+            spark, spark.createDataFrame(part, PURCHASE_LINES), number, f"{scratch_dir}/lines", f"{scratch_dir}/quarantine", results, buckets=8
+        )
+        seen.append(files())
+    assert len(seen[0]) == len(seen[1]) == 8 and len(seen[1] - seen[0]) == 1
+    total = spark.read.parquet(f"{scratch_dir}/totals").first()
+    assert (total.brand_hhs, total.brand_units, float(total.brand_spend)) == (60, 60, 241)
