@@ -6,13 +6,13 @@ was on sale*: households with a basket in a store-week in which the brand
 sold. This module builds both sides from the basket rollup and counts the
 denominator for every brand of every slice in one plan.
 
-The exact denominator needs, per brand, the union of the households of its
-store-weeks. Joining brand store-weeks to household store-weeks on
-(quarter, week, store) emits one row per brand, household and *shared week*.
-Instead both sides are first collapsed to (quarter, store) with their set of
-weeks, joined on (quarter, store), and kept when the week sets overlap: one
-row per brand, household and store, a large saving for regular shoppers.
-Skewed stores are split by adaptive query execution's skew-join handling.
+The exact denominator asks, per brand, for the union of the households of its
+store-weeks. Turned around, a household reaches every brand on sale in one of the
+store-weeks it shopped in. Brands are few and numbered, so those on sale in a
+store-week are a bitmap, those that a household reaches are the union of a few
+bitmaps, and the denominator of a brand is the number of households with its bit.
+No step has a row per brand and household. Skewed stores are split by adaptive
+query execution's skew-join handling.
 
 The approximate variant replaces households by a HyperLogLog sketch per
 store-week, so the data moved grows with brands x store-weeks and not with
@@ -21,11 +21,17 @@ households at all.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import ratio
 
+BITMAP_BYTES = 4096  # of Spark's bitmap functions
+HOUSEHOLDS_AT_ONCE = 1024
 SKETCH_LG_K = 14  # 2^14 buckets: about 0.8% relative standard error
 
 
@@ -76,6 +82,27 @@ def in_grid(df: DataFrame, universe: DataFrame, period: str = "fis_quarter_id")
     return df.join(categories, "category", "left_semi").join(quarters, period, "left_semi")
 
 
+def _households_by_bit(period: str, width: int) -> callable:
+    """Per period and bitmap bucket, how many households have each bit in one of their bitmaps of ``width`` bytes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            limits = batch["bitmaps"].offsets.to_numpy()
+            packed = np.frombuffer(b"".join(batch["bitmaps"].flatten().to_pylist()), np.uint8).reshape(-1, width)
+            reached = np.bitwise_or.reduceat(packed, limits[:-1] - limits[0], axis=0)
+            keys, group = np.unique(np.column_stack([batch[period].to_numpy(), batch["bucket"].to_numpy()]), axis=0, return_inverse=True)
+            totals = np.zeros((len(keys), width * 8), np.int64)
+            for i in range(len(keys)):
+                own = reached[group.reshape(-1) == i]
+                for at in range(0, len(own), HOUSEHOLDS_AT_ONCE):
+                    totals[i] += np.unpackbits(own[at : at + HOUSEHOLDS_AT_ONCE], axis=1, bitorder="little").sum(0, dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(totals.tolist())], [period, "bucket", "households"])
+
+    return count
+
+
 def penetration_base(
     brand_weeks: DataFrame, household_weeks: DataFrame, period: str = "fis_quarter_id"
 ) -> DataFrame:
@@ -84,24 +111,35 @@ def penetration_base(
     ``brand_weeks`` has (brand, category, period, fis_week_id, store_id)
     rows where the brand sold (store-week table or rollup rows);
     ``household_weeks`` has (period, fis_week_id, store_id, hshd_id) rows
-    (household store-week table or rollup rows). One row per (brand,
-    category, period) of ``brand_weeks``; ``tot_hhs`` is 0
-    for a brand sold only with an unknown store (NULL store matches nothing,
-    so the left join keeps the brand with no household).
+    (household store-week table or rollup rows). Both are read more than once, so
+    they should be stored tables. One row per (brand, category, period) of
+    ``brand_weeks``; ``tot_hhs`` is 0 for a brand sold only with an unknown store
+    (NULL store matches nothing).
     """
-    brand_sets = brand_weeks.groupBy("brand", "category", period, "store_id").agg(
-        F.collect_set("fis_week_id").alias("brand_weeks")
+    sold = brand_weeks.select("brand", "category", period).distinct()
+    in_order = F.row_number().over(Window.orderBy("category", "brand")).cast("bigint")
+    brands = sold.select("brand", "category").distinct().withColumn("number", in_order)  # a few thousand rows
+    width = min(BITMAP_BYTES, -(-brands.count() // 8))
+    store_week = [period, "fis_week_id", "store_id"]
+    on_sale = (
+        brand_weeks.where(F.col("store_id").isNotNull())
+        .join(brands, ["brand", "category"])
+        .groupBy(*store_week, F.bitmap_bucket_number("number").alias("bucket"))
+        .agg(F.substring(F.bitmap_construct_agg(F.bitmap_bit_position("number")), 1, width).alias("bitmap"))
     )
-    household_sets = (
-        household_weeks.where(F.col("store_id").isNotNull())
-        .groupBy(period, "store_id", "hshd_id")
-        .agg(F.collect_set("fis_week_id").alias("household_weeks"))
+    visits = household_weeks.where(F.col("store_id").isNotNull()).select(*store_week, "hshd_id").distinct()
+    reached = visits.join(on_sale, store_week).groupBy(period, "hshd_id", "bucket").agg(F.collect_list("bitmap").alias("bitmaps"))
+    counted = (
+        reached.select(F.col(period).cast("bigint").alias(period), "bucket", "bitmaps")
+        .mapInArrow(_households_by_bit(period, width), f"{period} bigint, bucket bigint, households array<bigint>")
+        .select(period, "bucket", F.posexplode("households").alias("bit", "households"))
+        .groupBy(period, ((F.col("bucket") - 1) * BITMAP_BYTES * 8 + F.col("bit") + 1).alias("number"))
+        .agg(F.sum("households").alias("households"))
     )
-    shared_week = F.arrays_overlap("brand_weeks", "household_weeks")
     return (
-        brand_sets.join(household_sets, [period, "store_id"], "left")
-        .groupBy("brand", "category", period)
-        .agg(F.count_distinct(F.when(shared_week, F.col("hshd_id"))).alias("tot_hhs"))
+        sold.join(brands, ["brand", "category"])
+        .join(counted, [period, "number"], "left")
+        .select("brand", "category", period, F.coalesce("households", F.lit(0)).cast("bigint").alias("tot_hhs"))
     )
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfscope.operators.rollup import ROLLUP_KEYS, basket_brand_rollup
 from shelfscope.sources.lines import usable_lines
+from shelfscope.sources.shared import shared_folder
 from shelfscope.sources.tables import read_input
 
 
@@ -35,6 +38,13 @@ def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket_brand_rollup(lines(spark, data_dir, ROLLUP_LINE_COLUMNS, dealt_by=BASKET))
 
 
+def stored_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The basket rollup, written to the session's shared folder for queries that read it several times."""
+    path = f"{shared_folder(spark)}/baskets-{uuid.uuid4().hex}"
+    baskets(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def with_fiscal_year(df: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add ``fis_year`` from the fiscal calendar by ``fis_week_id``.
 

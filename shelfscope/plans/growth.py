@@ -24,7 +24,7 @@ def growth_feature_table(spark: SparkSession, data_dir: str, pre_year: int | Non
     calendar = read_input(spark, data_dir, "fiscal_calendar")
     first, last = calendar.agg(F.min(YEAR), F.max(YEAR)).first()
     pre_year, target_year = pre_year or first, target_year or last
-    baskets = common.with_fiscal_year(common.baskets(spark, data_dir), calendar)
+    baskets = common.with_fiscal_year(common.stored_baskets(spark, data_dir), calendar)
     before = baskets.where(F.col(YEAR) == pre_year)
     named = before.where(F.col("brand").isNotNull() & F.col("category").isNotNull())
     summary = repeat.brand_summary(before, YEAR)

@@ -45,7 +45,10 @@ def _brand_rows(baskets: DataFrame) -> DataFrame:
 
 def penetration_denominator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Households reached where and when each brand sold, for every slice of the grid."""
-    baskets = common.baskets(spark, data_dir)
+    return _denominator(spark, data_dir, common.stored_baskets(spark, data_dir))
+
+
+def _denominator(spark: SparkSession, data_dir: str, baskets: DataFrame) -> DataFrame:
     brand_rows = penetration.in_grid(_brand_rows(baskets), _universe(spark, data_dir))
     return penetration.penetration_base(brand_rows, baskets)
 
@@ -61,9 +64,9 @@ def empty_penetration_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjusted_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand buyers over households reached where and when the brand sold."""
-    baskets = common.baskets(spark, data_dir)
+    baskets = common.stored_baskets(spark, data_dir)
     return penetration.adjusted_penetration(
-        penetration_denominator(spark, data_dir), repeat.brand_totals(baskets)
+        _denominator(spark, data_dir, baskets), repeat.brand_totals(baskets)
     )
 
 
@@ -104,7 +107,7 @@ def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_kpi_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per category, brand and quarter: sales, repeat, penetration, loyalty."""
-    baskets = common.baskets(spark, data_dir)
+    baskets = common.stored_baskets(spark, data_dir)
     totals = repeat.brand_summary(baskets)
     base = penetration.penetration_base(_brand_rows(baskets), baskets)
     pen = penetration.adjusted_penetration(base, totals).select("category", "brand", Q, "tot_hhs", "hh_penetration")
@@ -139,7 +142,7 @@ def penetration_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     brands per quarter, so no slice filter applies); households are matched
     to the brand's store-weeks within the year.
     """
-    yearly = common.with_fiscal_year(common.baskets(spark, data_dir), read_input(spark, data_dir, "fiscal_calendar"))
+    yearly = common.with_fiscal_year(common.stored_baskets(spark, data_dir), read_input(spark, data_dir, "fiscal_calendar"))
     base = penetration.penetration_base(_brand_rows(yearly), yearly, period="fis_year")
     return penetration.adjusted_penetration(base, repeat.brand_totals(yearly, period="fis_year"), period="fis_year")
 
