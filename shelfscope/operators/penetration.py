@@ -117,8 +117,9 @@ def penetration_base(
     (NULL store matches nothing).
     """
     sold = brand_weeks.select("brand", "category", period).distinct()
-    in_order = F.row_number().over(Window.orderBy("category", "brand")).cast("bigint")
-    brands = sold.select("brand", "category").distinct().withColumn("number", in_order)  # a few thousand rows
+    # The brands of a range are a short list, whatever is sold of them.
+    listed = sold.select(F.array_sort(F.collect_set(F.struct("category", "brand"))).alias("brands"))
+    brands = listed.select(F.posexplode("brands")).select("col.*", (F.col("pos") + 1).cast("bigint").alias("number"))
     width = min(BITMAP_BYTES, -(-brands.count() // 8))
     store_week = [period, "fis_week_id", "store_id"]
     on_sale = (
