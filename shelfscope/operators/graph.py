@@ -10,6 +10,8 @@ size of the graph or of one component.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,17 +25,25 @@ def connected_components(edges: DataFrame, keys=()) -> DataFrame:
     component, where component is the smallest vertex reachable within the same
     keys. Every round is written to the session's shared folder.
     """
-    shared_folder(edges.sparkSession)
+    folder = f"{shared_folder(edges.sparkSession)}/components-{uuid.uuid4().hex}"
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        """Rows read back from a table. Checkpoints would keep the estimated size, which each round's joins multiply until planning never ends."""
+        rows.write.parquet(f"{folder}/{name}")
+        return edges.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
     keys = list(keys)
-    undirected = (
+    undirected = written(
         edges.select(*keys, "src", "dst")
         .unionByName(edges.select(*keys, F.col("dst").alias("src"), F.col("src").alias("dst")))
         .where(F.col("src") != F.col("dst"))
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        "edges",
     )
-    labels = undirected.groupBy(*keys, F.col("src").alias("vertex")).agg(F.least("vertex", F.min("dst")).alias("label")).checkpoint()
+    labels = written(undirected.groupBy(*keys, F.col("src").alias("vertex")).agg(F.least("vertex", F.min("dst")).alias("label")), "labels-0")
+    turn = 0
     while True:
+        turn += 1
         from_neighbours = undirected.join(
             labels.select(*keys, F.col("vertex").alias("src"), F.col("label").alias("neighbour_label")),
             [*keys, "src"],
@@ -50,10 +60,10 @@ def connected_components(edges: DataFrame, keys=()) -> DataFrame:
             F.col("label").alias("label_of_label"),
         )
         on = [F.col(k) == F.col(f"parent_{k}") for k in keys] + [F.col("label") == F.col("parent_vertex")]
-        jumped = (
+        jumped = written(
             stepped.join(parents, on, "left")
-            .select(*keys, "vertex", F.least("label", F.coalesce("label_of_label", "label")).alias("label"), "before")
-            .checkpoint()
+            .select(*keys, "vertex", F.least("label", F.coalesce("label_of_label", "label")).alias("label"), "before"),
+            f"labels-{turn}",
         )
         labels = jumped.drop("before")
         if jumped.where(F.col("label") != F.col("before")).isEmpty():

@@ -61,3 +61,9 @@ def test_brand_groups_match_union_find(spark):
     }
     assert got == want
     assert all(size >= 2 for _, size in got.values())
+
+
+def test_long_chains_are_one_component(spark):
+    links = [(f"{c}", f"{i * 37 % 101:03d}", f"{(i + 1) * 37 % 101:03d}") for c in "ab" for i in range(100)]
+    found = connected_components(spark.createDataFrame(links, "chain string, src string, dst string"), ["chain"])
+    assert {(r.chain, r.vertex, r.component) for r in found.collect()} == {(c, f"{i:03d}", "000") for c in "ab" for i in range(101)}
