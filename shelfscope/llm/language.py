@@ -32,6 +32,8 @@ LANE = 512
 #: Texts of two to this power bytes or more are one size class.
 LONG = 10
 FLAT_BITS = 8.0
+#: Characters of the pieces in which long texts are learned from.
+PIECE = 10_000
 
 
 def _terminated(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -213,8 +215,9 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn context trees from the columns doc_id, text and lang of ``labelled``.
 
-    At most about ``bytes_per_language`` bytes of whole texts are learned from
-    for each language, chosen by a hash of their row; ``max_contexts`` bounds the
+    At most about ``bytes_per_language`` bytes are learned from for each language,
+    in pieces of up to PIECE characters that a hash of row and piece chooses, so
+    that a language with few long texts is learned too; ``max_contexts`` bounds the
     size of the automaton. Rows without text or language are not used. With no
     usable row, every text is ``und``.
     """
@@ -223,8 +226,14 @@ def fit_language_identifier(
     share = F.lit(0.0)
     for row in sizes:
         share = F.when(F.col("lang") == row["lang"], min(1.0, bytes_per_language / row["size"])).otherwise(share)
-    place = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id"), F.xxhash64("text"))), F.lit(1 << 30)) / float(1 << 30)
-    counts = context_counts(usable.where(place < share), order).toArrow()
+    row = F.coalesce(F.col("doc_id"), F.xxhash64("text"))
+    place = lambda piece: F.pmod(F.xxhash64("row", piece), F.lit(1 << 30)) / float(1 << 30)
+    pieces = F.sequence(F.lit(0), F.floor((F.length("text") - 1) / PIECE).cast("int"))
+    chosen = usable.select("lang", "text", row.alias("row"), share.alias("share"), pieces.alias("pieces")).select(
+        "lang", "text", F.filter("pieces", lambda piece: place(piece) < F.col("share")).alias("pieces")
+    )
+    cut = F.transform("pieces", lambda piece: F.substring(F.col("text"), piece * PIECE + 1, F.lit(PIECE)))
+    counts = context_counts(chosen.where(F.size("pieces") > 0).select("lang", F.explode(cut).alias("text")), order).toArrow()
     langs = sorted(set(counts["lang"].to_pylist()))
     index = {lang: i for i, lang in enumerate(langs)}
     lang = np.array([index[x] for x in counts["lang"].to_pylist()], np.int64)
@@ -272,13 +281,16 @@ def keep_known_languages(documents: DataFrame) -> DataFrame:
     """``documents`` in the languages that its column lang names, whether they have a label themselves or not.
 
     A text stays if its code is as short as that of labelled texts of its length.
-    Case does not matter. Texts without letters go.
+    Case does not matter. Texts without letters go. If no text has a label, no
+    language can be told from an unknown one, and all texts with letters stay.
     """
     limits = code_length_limits(documents)
+    if not limits:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     lowered = documents.select("doc_id", F.lower("text").alias("text"), "lang")
     found = fit_language_identifier(lowered).predict(F.lower("text"))
-    by_lang = F.create_map(*(part for lang, by_size in limits.items() for part in (F.lit(lang), F.array(*map(F.lit, by_size))))) if limits else None
+    by_lang = F.create_map(*(part for lang, by_size in limits.items() for part in (F.lit(lang), F.array(*map(F.lit, by_size)))))
     size = _size_class(F.col("text")) + 1
     # Written as a function of one value, so that the prediction is computed once.
     fits = lambda x: (x["lang"] != UNDETERMINED) & (x["bits_per_byte"] <= F.element_at(F.element_at(by_lang, x["lang"]), size))
-    return documents.where(F.exists(F.array(found), fits)) if limits else documents.where("false")
+    return documents.where(F.exists(F.array(found), fits))

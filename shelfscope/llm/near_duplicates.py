@@ -8,14 +8,18 @@ belongs to one of k coordinates, and the earliest dart of each coordinate is the
 signature; two signatures agree in a coordinate with the probability of the
 texts' weighted Jaccard similarity.
 
-Bands of coordinates bring similar texts together. Within a band, texts are
+Bands of coordinates bring similar texts together. Within a band, texts are first
 compared with two centres and not with each other, so a group of any size gives a
 number of pairs in proportion to its members. Every pair is then verified on the
-whole texts, and verified pairs are joined to groups.
+whole texts, and verified pairs are joined to groups. What is left are texts that
+share a band but no group: their signatures are compared bit by bit, and pairs that
+may be similar enough are verified too.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,6 +32,8 @@ from shelfscope.sources.shared import shared_folder
 SHINGLE_WORDS = 5
 LOW = np.uint64((1 << 52) - 1)
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+#: Texts of one band that a task compares with others at a time.
+PART_TEXTS = 4096
 
 
 def weighted_shingles(texts: pa.Array) -> np.ndarray:
@@ -93,11 +99,20 @@ def dart_signatures(texts: pa.Array, k: int) -> np.ndarray:
     return signatures
 
 
+def last_bits(signatures: np.ndarray) -> np.ndarray:
+    """The last bit of every coordinate, 64 to a number."""
+    out = np.zeros((len(signatures), -(-signatures.shape[1] // 64)), np.uint64)
+    for i, coordinate in enumerate(signatures.T):
+        out[:, i // 64] |= (coordinate & np.uint64(1)) << np.uint64(i % 64)
+    return out
+
+
 def band_keys(text: Column, bands: int, rows: int) -> Column:
-    """Keys under which similar texts meet, and last a key of the whole signature.
+    """Keys under which similar texts meet, then the signature's last bits, and last a key of the whole signature.
 
-    There is one key for each band of ``rows`` coordinates and one for each two
-    neighbouring bands. A text without words has only the last key.
+    There is one key for each band of ``rows`` coordinates, an even number, and one
+    for each two neighbouring bands, an odd one. A text without words has only the
+    last key.
     """
 
     @F.arrow_udf("array<bigint>")
@@ -109,12 +124,13 @@ def band_keys(text: Column, bands: int, rows: int) -> Column:
             band = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64) * GOLDEN, (len(part), bands)).copy()
             for row in range(rows):
                 band = mix(band * GOLDEN + signature[:, row::rows])
-            pairs = mix(band * GOLDEN + np.roll(band, -1, axis=1))
+            pairs = mix(band * GOLDEN + np.roll(band, -1, axis=1)) | np.uint64(1)
+            band &= ~np.uint64(1)
             whole = np.zeros(len(part), np.uint64)
             for column in band.T:
                 whole = mix(whole * GOLDEN + column)
             whole[~known] = 0
-            values = np.column_stack([band, pairs, whole])
+            values = np.column_stack([band, pairs, last_bits(signature), whole])
             sizes = np.where(known, values.shape[1], 1)
             values[~known, 0] = 0
             chosen = values[np.arange(values.shape[1])[None, :] < sizes[:, None]]
@@ -142,43 +158,98 @@ def weighted_jaccard(first: Column, second: Column) -> Column:
     return similarity(first, second)
 
 
-def _pairs_to_verify(met: DataFrame) -> DataFrame:
-    """Pairs (node, centre) of texts that share a key, in proportion to the rows of ``met`` (node, key).
+def _shared_keys(met: DataFrame) -> DataFrame:
+    """Rows of ``met`` (node, key) whose key has more than one text."""
+    sizes = met.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    # Joined by one column more than grouped by, the keys are dealt out anew, and Spark can split a large one among tasks.
+    side = (F.col("key") % 2).alias("side")
+    return met.select("*", side).join(sizes.select("*", side), ["key", "side"])
+
+
+def _pairs_with_centres(shared: DataFrame) -> DataFrame:
+    """Pairs (src, dst) of texts that share a key, in proportion to the rows of ``shared``.
 
     The first centre of a key is its text that meets most others over all keys:
     among edited copies that is their original, which is closer to each copy than
     the copies are to one another. The second is the first text in one of four
     random orders.
     """
-    sizes = met.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    # Joined by one column more than grouped by, the keys are dealt out anew, and Spark can split a large one among tasks.
-    side = (F.col("key") % 2).alias("side")
-    shared = met.select("*", side).join(sizes.select("*", side), ["key", "side"]).checkpoint()
     met_by = shared.groupBy("node").agg(F.sum("size").alias("met_by"))
-    turn = F.xxhash64("node", F.pmod("key", F.lit(4)))
+    turn = F.xxhash64("node", F.pmod(F.shiftright("key", 1), F.lit(4)))
     centres = (
         shared.join(met_by, "node")
         .groupBy("key")
         .agg(F.max(F.struct("met_by", "node"))["node"].alias("first"), F.max(F.struct(turn, "node"))["node"].alias("second"))
-        .select("key", F.explode(F.array_distinct(F.array("first", "second"))).alias("centre"), side)
+        .select("key", F.explode(F.array_distinct(F.array("first", "second"))).alias("centre"), (F.col("key") % 2).alias("side"))
     )
     return (
         shared.join(centres, ["key", "side"])
         .where("node <> centre")
-        .select(F.least("node", "centre").alias("node"), F.greatest("node", "centre").alias("centre"))
+        .select(F.least("node", "centre").alias("src"), F.greatest("node", "centre").alias("dst"))
         .distinct()
     )
 
 
+def _pairs_between_groups(shared: DataFrame, member: DataFrame, least_similarity: float, coordinates: int) -> DataFrame:
+    """Pairs (src, dst) of texts that share a band, lie in different groups and may be similar enough.
+
+    ``member``: node, component and the columns of the signature's last bits. Half
+    of the coordinates in which two texts differ have different last bits; pairs
+    with five standard deviations more than that are left out. Only texts outside
+    the largest group of a band are compared with its others, so that copies which
+    already have found each other cost nothing. A band with many texts is dealt out
+    in parts.
+    """
+    bits = [x for x in member.columns if x.startswith("bits")]
+    share = (1 - least_similarity) / 2
+    most = math.floor(coordinates * share + 5 * math.sqrt(coordinates * share * (1 - share)))
+    held = shared.where("key % 2 = 0").select("node", "key").join(member, "node")
+    mixed = (
+        held.groupBy("key", "component")
+        .agg(F.count("*").alias("n"))
+        .groupBy("key")
+        .agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.sum("n").alias("size"), F.count("*").alias("groups"))
+        .where("groups > 1")
+        .select("key", "largest", F.ceil(F.col("size") / PART_TEXTS).cast("int").alias("parts"))
+    )
+    held = held.join(mixed, "key").checkpoint()
+    outside = held.where("component <> largest").select(
+        "key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+        F.col("node").alias("other"), F.col("component").alias("other_component"), *(F.col(x).alias(f"other_{x}") for x in bits),
+    )
+    differing = sum((F.bit_count(F.col(x).bitwiseXOR(F.col(f"other_{x}"))) for x in bits), F.lit(0))
+    return (
+        held.withColumn("part", F.pmod(F.hash("node"), F.col("parts")))
+        .join(outside, ["key", "part"])
+        .where((F.col("component") != F.col("other_component")) & (differing <= most))
+        .select(F.least("node", "other").alias("src"), F.greatest("node", "other").alias("dst"))
+        .distinct()
+    )
+
+
+def _alike(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, least_similarity: float) -> DataFrame:
+    """The ``pairs`` (src, dst) whose whole texts are similar enough."""
+    pairs = pairs.checkpoint()
+    involved = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct().join(nodes, "node").select("node", "first_id")
+    texts = documents.select(F.col("doc_id").alias("first_id"), "text").join(involved, "first_id")
+    return (
+        pairs.join(texts.select(F.col("node").alias("src"), F.col("text").alias("src_text")), "src")
+        .join(texts.select(F.col("node").alias("dst"), F.col("text").alias("dst_text")), "dst")
+        .where(weighted_jaccard(F.col("src_text"), F.col("dst_text")) >= least_similarity)
+        .select("src", "dst")
+        .distinct()
+        .checkpoint()
+    )
+
+
 def near_duplicate_groups(documents: DataFrame, least_similarity: float = 0.8, bands: int = 25, rows: int = 5) -> DataFrame:
     """Group of every document: texts joined by pairs at least ``least_similarity`` alike.
 
     Reads doc_id and text. Returns one row for each row of ``documents``: doc_id,
     group_id (the smallest doc_id of the group), group_size and links, the number
-    of verified pairs that the document's text has with different texts. With 25
-    bands of 5, a pair of exactly 0.8 is missed by all bands once in 20,000 times.
-    Texts of a band are compared with its centres only, so a text that is similar
-    enough only to texts that are no centre of a shared band stays apart.
+    of verified pairs that the document's text has with different texts; pairs within
+    a group are verified only as far as it takes to find the group. With 25 bands of
+    5, a pair of exactly 0.8 is missed by all bands once in 20,000 times.
 
     Texts with the same words in the same order are one text here. All texts
     without words (null and empty ones too) form one group. A row without doc_id
@@ -188,25 +259,24 @@ def near_duplicate_groups(documents: DataFrame, least_similarity: float = 0.8, b
     shared_folder(documents.sparkSession)
     keys = band_keys(F.col("text"), bands, rows)
     sketched = documents.select("doc_id", keys.alias("keys")).select("doc_id", F.element_at("keys", -1).alias("node"), "keys").checkpoint()
-    nodes = sketched.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-
-    candidates = _pairs_to_verify(sketched.select("node", F.explode(F.slice("keys", 1, F.size("keys") - 1)).alias("key")).distinct()).checkpoint()
-    involved = candidates.select("node").union(candidates.select("centre")).distinct().join(nodes, "node").select("node", "first_id")
-    texts = documents.select(F.col("doc_id").alias("first_id"), "text").join(involved, "first_id").select("node", "text")
-    pairs = (
-        candidates.join(texts, "node")
-        .withColumnRenamed("text", "node_text")
-        .join(texts.select(F.col("node").alias("centre"), F.col("text").alias("centre_text")), "centre")
-        .where(weighted_jaccard(F.col("node_text"), F.col("centre_text")) >= least_similarity)
-        .select(F.col("node").alias("src"), F.col("centre").alias("dst"))
-        .distinct()
-        .checkpoint()
-    )
-    links = pairs.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    bits = [F.max(F.get("keys", F.lit(2 * bands + i))).alias(f"bits{i}") for i in range(-(-bands * rows // 64))]
+    nodes = sketched.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), *bits)
+
+    met = sketched.where(F.size("keys") > 1).select("node", F.explode(F.slice("keys", 1, 2 * bands)).alias("key")).distinct()
+    shared = _shared_keys(met).checkpoint()
+    pairs = _alike(_pairs_with_centres(shared), documents, nodes, least_similarity)
     components = connected_components(pairs).select(F.col("vertex").alias("node"), "component")
-    classed = (
-        nodes.join(components, "node", "left").join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    )
+    member = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
+
+    found_apart = _pairs_between_groups(shared, member.drop("first_id", "copies"), least_similarity, bands * rows)
+    bridges = _alike(found_apart, documents, nodes, least_similarity)
+    component_of = lambda end: member.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))
+    joined = bridges.join(component_of("src"), "src").join(component_of("dst"), "dst")
+    merged = connected_components(joined.select(F.col("src_component").alias("src"), F.col("dst_component").alias("dst")))
+    merged = merged.select(F.col("vertex").alias("component"), F.col("component").alias("merged"))
+
+    links = pairs.union(bridges).select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    classed = member.join(merged, "component", "left").withColumn("component", F.coalesce("merged", "component")).join(links, "node", "left")
     groups = classed.groupBy("component").agg(F.min("first_id").alias("group_id"), F.sum("copies").alias("group_size"))
     of_node = classed.join(groups, "component").select("node", "group_id", "group_size", F.coalesce("links", F.lit(0)).alias("links"))
     return sketched.select("doc_id", "node").join(of_node, "node").select("doc_id", "group_id", "group_size", "links")

@@ -19,6 +19,11 @@ from shelfscope.sources.shared import shared_folder
 
 #: Equals signs belong to a candidate only as padding at its end, not between a name and its value.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
+#: Shorter values, and values with other signs, are candidates where a credential's name stands right before them.
+PASSWORD = (
+    r"(?<=[=:\"'] ?)(?<=(?i:passw(?:or)?d|passwd|pwd|secret|token|key)[\"']? ?[=:] ?[\"']?)"
+    r"[^\s\"'&;,<>]{8,}"
+)
 CONTEXT = 40
 #: Words that often name a credential.
 CREDENTIAL_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer)"
@@ -29,15 +34,19 @@ FEATURES = [
 
 
 def secret_candidates(documents: DataFrame) -> DataFrame:
-    """Every candidate of every whole text: doc_id, candidate and before, the 40 characters in front of it.
+    """Every candidate of every whole text: doc_id, candidate and before, up to 40 characters in front of it.
 
-    A string that occurs more than once in a text is one candidate, with the
-    characters before its first occurrence. Null and empty texts have none.
+    ``before`` begins no earlier than the candidate before this one. A string that occurs more
+    than once in a text is judged in each place; places with the same characters
+    before them are one row. Null and empty texts have none.
     """
-    found = documents.select("doc_id", "text", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))).alias("candidate"))
-    at = F.expr("locate(candidate, text)")
-    start = F.greatest(at - CONTEXT, F.lit(1))
-    return found.select("doc_id", "candidate", F.substring("text", start, at - start).alias("before"))
+    # Each match begins where the last one ended, so a text is read once, however long it is.
+    pattern = F.lit(rf"(?s)\G(.*?)({CANDIDATE}|{PASSWORD})")
+    matches = documents.select("doc_id", *(F.regexp_extract_all("text", pattern, F.lit(group)).alias(name) for group, name in ((1, "gaps"), (2, "strings"))))
+    last = lambda text: F.right(text, F.lit(CONTEXT))
+    ahead = lambda at: last(F.concat(F.coalesce(last(F.get("strings", at - 1)), F.lit("")), last(F.get("gaps", at))))
+    place = lambda string, at: F.struct(string.alias("candidate"), ahead(at).alias("before"))
+    return matches.select("doc_id", F.inline(F.transform("strings", place))).distinct()
 
 
 def common_words(documents: DataFrame, least_documents: int = 20) -> DataFrame:

@@ -27,6 +27,12 @@ LONG = prose(30_000)
 TEXTS = [prose(60) for _ in range(30)] + [prose(60, "bb") for _ in range(30)]
 
 
+@pytest.fixture(autouse=True)
+def own_seed(request):
+    """Every test draws the same texts, whichever tests run before it."""
+    rng.seed(request.node.name)
+
+
 @pytest.fixture(scope="module")
 def odd(spark):
     """Nulls in every column, empty, blank and very long texts, copies, and columns with clashing names."""
@@ -99,6 +105,21 @@ def test_language_of_odd_rows(odd, empty):
     assert {r.p.lang for r in odd.select(untrained.predict(F.col("text")).alias("p")).collect()} == {"und"}
 
 
+def test_languages_with_few_long_texts_are_learned(spark):
+    rows = [(i, prose(50), "aa") for i in range(50)] + [(100 + i, prose(60_000, "bb"), "bb") for i in range(2)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    identifier = language.fit_language_identifier(texts, bytes_per_language=50_000)
+    assert identifier.langs == ["aa", "bb"]
+    assert texts.where(identifier.predict(F.col("text"))["lang"] != F.col("lang")).count() == 0
+
+
+def test_without_language_labels_documents_stay(odd):
+    unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
+    kept = language.keep_known_languages(unlabelled)
+    assert kept.columns == odd.columns
+    assert sorted(r.doc_id or -1 for r in kept.collect()) == sorted(r.doc_id or -1 for r in odd.where("text rlike '[a-z]'").collect())
+
+
 def test_texts_in_languages_without_labels_go(spark):
     SYLLABLES["cc"] = "wyk hjo pazz umb yrg cwi tsk".split()
     rows = [(i, prose(rng.randint(5, 300), lang), lang) for i, lang in enumerate(["aa", "bb"] * 150)]
@@ -228,6 +249,25 @@ def test_near_duplicate_groups_match_all_pairs(spark, odd, empty):
     assert near_duplicates.near_duplicate_groups(empty).collect() == []
 
 
+def test_texts_alike_only_away_from_the_centres(spark):
+    """Chains of edits: each text is similar to its neighbours only, most of which are no centre of a band."""
+    texts = {}
+    for chain in range(6):
+        w = prose(300).split()
+        for i in range(40):
+            texts[chain * 100 + i] = " ".join(w)
+            for at in rng.sample(range(300), 5):
+                w[at] = f"edit{i}"
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    group = {i: i for i in texts}
+    for i in texts:
+        for j in range(i + 1, i // 100 * 100 + 40):
+            if group[i] != group[j] and _similarity(texts[i], texts[j]) >= 0.8:
+                low, high = sorted((group[i], group[j]))
+                group = {k: low if g == high else g for k, g in group.items()}
+    assert {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(documents).collect()} == group
+
+
 def test_patience_alignment_and_licences(spark, odd, empty):
     assert licenses.align([1, 2, 3, 9, 4, 2], [1, 3, 2, 4, 2]) == sorted(licenses.align([1, 2, 3, 9, 4, 2], [1, 3, 2, 4, 2]))
     mit = licenses.TEMPLATES[0][1]
@@ -333,6 +373,21 @@ def test_secret_candidates_after_equals_signs(spark):
     assert found[0, key] == "AWS_SECRET_ACCESS_KEY=" and (0, "AWS_SECRET_ACCESS_KEY") in found
 
 
+def test_every_place_of_a_secret_and_short_passwords(spark):
+    # Made-up credentials.
+    key = "q7ZrT2mXv9LkB4nWc8YsHd"
+    texts = {
+        0: f"see {key} here, then token={key}",
+        1: "password=hunter2!x and pwd: 'abc$4567' and color=darkblue and password is short1234",
+        2: " ".join(f"k{i} = {key}{i:08d}" for i in range(200_000)),
+    }
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = secret_scan.secret_candidates(documents).cache()
+    assert {r.before for r in found.where("doc_id = 0").collect()} == {"see ", f"{key} here, then token="}
+    assert {r.candidate for r in found.where("doc_id = 1").collect()} == {"hunter2!x", "abc$4567"}
+    assert found.where("doc_id = 2").count() == 200_000  # seven megabytes
+
+
 def test_secret_filter(spark, odd, empty):
     # Made-up credentials: random hex strings. Long words and numbers are the false positives.
     rows = []
