@@ -12,13 +12,14 @@ Bands of coordinates bring similar texts together. Within a band, texts are firs
 compared with two centres and not with each other, so a group of any size gives a
 number of pairs in proportion to its members. Every pair is then verified on the
 whole texts, and verified pairs are joined to groups. What is left are texts that
-share a band but no group: their signatures are compared bit by bit, and pairs that
-may be similar enough are verified too.
+share a band but no group: their sketches, a few bits of every coordinate, are
+compared, and pairs that may be similar enough are verified too.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,10 @@ LOW = np.uint64((1 << 52) - 1)
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 #: Texts of one band that a task compares with others at a time.
 PART_TEXTS = 4096
+#: A signature has so many times the coordinates of the bands: sketches are the more exact the longer they are.
+SKETCH_TIMES = 2
+#: Bits of each coordinate in a sketch: other coordinates look alike once in 2 ** SKETCH_BITS times.
+SKETCH_BITS = 4
 
 
 def weighted_shingles(texts: pa.Array) -> np.ndarray:
@@ -99,16 +104,30 @@ def dart_signatures(texts: pa.Array, k: int) -> np.ndarray:
     return signatures
 
 
-def last_bits(signatures: np.ndarray) -> np.ndarray:
-    """The last bit of every coordinate, 64 to a number."""
-    out = np.zeros((len(signatures), -(-signatures.shape[1] // 64)), np.uint64)
+def sketches(signatures: np.ndarray) -> np.ndarray:
+    """The last bits of every coordinate, 64 coordinates to a number: first the last bit of all, then the one before."""
+    words = sketch_words(signatures.shape[1])
+    out = np.zeros((len(signatures), SKETCH_BITS * words), np.uint64)
     for i, coordinate in enumerate(signatures.T):
-        out[:, i // 64] |= (coordinate & np.uint64(1)) << np.uint64(i % 64)
+        for bit in range(SKETCH_BITS):
+            out[:, bit * words + i // 64] |= (coordinate >> np.uint64(bit) & np.uint64(1)) << np.uint64(i % 64)
     return out
 
 
+def sketch_words(coordinates: int) -> int:
+    """Numbers that hold one bit of every coordinate."""
+    return -(-coordinates // 64)
+
+
+def differing_coordinates(first: list[Column], second: list[Column]) -> Column:
+    """In how many coordinates two sketches differ."""
+    words = len(first) // SKETCH_BITS
+    differ = [a.bitwiseXOR(b) for a, b in zip(first, second)]
+    return reduce(Column.__add__, (F.bit_count(reduce(Column.bitwiseOR, differ[word::words])) for word in range(words)))
+
+
 def band_keys(text: Column, bands: int, rows: int) -> Column:
-    """Keys under which similar texts meet, then the signature's last bits, and last a key of the whole signature.
+    """Keys under which similar texts meet, then the text's sketch, and last a key of all bands.
 
     There is one key for each band of ``rows`` coordinates, an even number, and one
     for each two neighbouring bands, an odd one. A text without words has only the
@@ -119,18 +138,18 @@ def band_keys(text: Column, bands: int, rows: int) -> Column:
     def keys(texts: pa.Array) -> pa.Array:
         out = []
         for part in blocks(texts):
-            signature = dart_signatures(part, bands * rows)
+            signature = dart_signatures(part, SKETCH_TIMES * bands * rows)
             known = (signature != 0).any(1)
             band = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64) * GOLDEN, (len(part), bands)).copy()
             for row in range(rows):
-                band = mix(band * GOLDEN + signature[:, row::rows])
+                band = mix(band * GOLDEN + signature[:, row : bands * rows : rows])
             pairs = mix(band * GOLDEN + np.roll(band, -1, axis=1)) | np.uint64(1)
             band &= ~np.uint64(1)
             whole = np.zeros(len(part), np.uint64)
             for column in band.T:
                 whole = mix(whole * GOLDEN + column)
             whole[~known] = 0
-            values = np.column_stack([band, pairs, last_bits(signature), whole])
+            values = np.column_stack([band, pairs, sketches(signature), whole])
             sizes = np.where(known, values.shape[1], 1)
             values[~known, 0] = 0
             chosen = values[np.arange(values.shape[1])[None, :] < sizes[:, None]]
@@ -146,14 +165,18 @@ def weighted_jaccard(first: Column, second: Column) -> Column:
 
     @F.arrow_udf("double")
     def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
-        out = []
-        for left, right in zip(a.fill_null("").to_pylist(), b.fill_null("").to_pylist()):
-            x, y = (np.unique(weighted_shingles(pa.array([t], pa.string())), return_counts=True) for t in (left, right))
-            _, i, j = np.intersect1d(x[0], y[0], assume_unique=True, return_indices=True)
-            common = int(np.minimum(x[1][i], y[1][j]).sum())
-            union = int(x[1].sum() + y[1].sum()) - common
-            out.append(common / union if union else 1.0)
-        return pa.array(out, pa.float64())
+        out, at = [], 0
+        for left in blocks(a, most=1024):
+            for right in blocks(b.slice(at, len(left))):
+                n, start = len(right), sum(map(len, out)) - at
+                x, y = (np.unique(weighted_shingles(part), return_counts=True) for part in (left.slice(start, n), right))
+                _, i, j = np.intersect1d(x[0], y[0], assume_unique=True, return_indices=True)
+                weight = lambda shingles, counts: np.bincount((shingles >> np.uint64(52)).astype(np.int64), counts, n)
+                common = weight(x[0][i], np.minimum(x[1][i], y[1][j]))
+                union = weight(*x) + weight(*y) - common
+                out.append(np.where(union > 0, common / np.maximum(union, 1), 1.0))
+            at += len(left)
+        return pa.array(np.concatenate(out) if out else [], pa.float64())
 
     return similarity(first, second)
 
@@ -193,17 +216,16 @@ def _pairs_with_centres(shared: DataFrame) -> DataFrame:
 def _pairs_between_groups(shared: DataFrame, member: DataFrame, least_similarity: float, coordinates: int) -> DataFrame:
     """Pairs (src, dst) of texts that share a band, lie in different groups and may be similar enough.
 
-    ``member``: node, component and the columns of the signature's last bits. Half
-    of the coordinates in which two texts differ have different last bits; pairs
-    with five standard deviations more than that are left out. Only texts outside
-    the largest group of a band are compared with its others, so that copies which
-    already have found each other cost nothing. A band with many texts is dealt out
-    in parts.
+    ``member``: node, component and the columns of the sketch. Pairs whose sketches
+    differ by four standard deviations more than those of texts just similar enough
+    are left out. Only texts outside the largest group of a band are compared with
+    its others, so that copies which already have found each other cost nothing. A
+    band with many texts is dealt out in parts.
     """
     bits = [x for x in member.columns if x.startswith("bits")]
-    share = (1 - least_similarity) / 2
-    most = math.floor(coordinates * share + 5 * math.sqrt(coordinates * share * (1 - share)))
-    held = shared.where("key % 2 = 0").select("node", "key").join(member, "node")
+    share = (1 - least_similarity) * (1 - 0.5**SKETCH_BITS)
+    most = math.floor(coordinates * share + 4 * math.sqrt(coordinates * share * (1 - share)))
+    held = shared.where("key % 2 = 0").select("node", "key").join(member.select("node", "component"), "node")
     mixed = (
         held.groupBy("key", "component")
         .agg(F.count("*").alias("n"))
@@ -212,12 +234,12 @@ def _pairs_between_groups(shared: DataFrame, member: DataFrame, least_similarity
         .where("groups > 1")
         .select("key", "largest", F.ceil(F.col("size") / PART_TEXTS).cast("int").alias("parts"))
     )
-    held = held.join(mixed, "key").checkpoint()
+    held = held.join(mixed, "key").join(member.select("node", *bits), "node").checkpoint()
     outside = held.where("component <> largest").select(
         "key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
         F.col("node").alias("other"), F.col("component").alias("other_component"), *(F.col(x).alias(f"other_{x}") for x in bits),
     )
-    differing = sum((F.bit_count(F.col(x).bitwiseXOR(F.col(f"other_{x}"))) for x in bits), F.lit(0))
+    differing = differing_coordinates([F.col(x) for x in bits], [F.col(f"other_{x}") for x in bits])
     return (
         held.withColumn("part", F.pmod(F.hash("node"), F.col("parts")))
         .join(outside, ["key", "part"])
@@ -259,7 +281,8 @@ def near_duplicate_groups(documents: DataFrame, least_similarity: float = 0.8, b
     shared_folder(documents.sparkSession)
     keys = band_keys(F.col("text"), bands, rows)
     sketched = documents.select("doc_id", keys.alias("keys")).select("doc_id", F.element_at("keys", -1).alias("node"), "keys").checkpoint()
-    bits = [F.max(F.get("keys", F.lit(2 * bands + i))).alias(f"bits{i}") for i in range(-(-bands * rows // 64))]
+    coordinates = SKETCH_TIMES * bands * rows
+    bits = [F.max(F.get("keys", F.lit(2 * bands + i))).alias(f"bits{i}") for i in range(SKETCH_BITS * sketch_words(coordinates))]
     nodes = sketched.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), *bits)
 
     met = sketched.where(F.size("keys") > 1).select("node", F.explode(F.slice("keys", 1, 2 * bands)).alias("key")).distinct()
@@ -268,7 +291,7 @@ def near_duplicate_groups(documents: DataFrame, least_similarity: float = 0.8, b
     components = connected_components(pairs).select(F.col("vertex").alias("node"), "component")
     member = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
 
-    found_apart = _pairs_between_groups(shared, member.drop("first_id", "copies"), least_similarity, bands * rows)
+    found_apart = _pairs_between_groups(shared, member.drop("first_id", "copies"), least_similarity, coordinates)
     bridges = _alike(found_apart, documents, nodes, least_similarity)
     component_of = lambda end: member.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))
     joined = bridges.join(component_of("src"), "src").join(component_of("dst"), "dst")

@@ -268,6 +268,29 @@ def test_texts_alike_only_away_from_the_centres(spark):
     assert {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(documents).collect()} == group
 
 
+def test_few_pairs_of_a_large_group_are_verified(spark, monkeypatch):
+    """Copies edited so much that no two are similar enough still share bands, but their sketches tell them apart."""
+    original = prose(400).split()
+    texts = {}
+    for i in range(150):
+        w = list(original)
+        for at in rng.sample(range(400), 18):
+            w[at] = f"edit{i}"
+        texts[i] = " ".join(w)
+    verified, real = [], near_duplicates._alike
+    monkeypatch.setattr(near_duplicates, "_alike", lambda pairs, *rest: verified.append(pairs.count()) or real(pairs, *rest))
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert all(r.group_id == r.doc_id for r in groups)
+    assert verified[1] < len(texts)
+
+
+def test_similarity_of_many_pairs_at_once(spark):
+    pairs = [(TEXTS[0], " ".join(TEXTS[0].split()[: 10 + i])) for i in range(40)] + [(None, ""), ("", "one"), (LONG, LONG + " more")]
+    rows = spark.createDataFrame(pairs, "a string, b string").coalesce(1)
+    got = [r[0] for r in rows.select(near_duplicates.weighted_jaccard(F.col("a"), F.col("b"))).collect()]
+    assert got == pytest.approx([_similarity(a, b) for a, b in pairs])
+
+
 def test_patience_alignment_and_licences(spark, odd, empty):
     assert licenses.align([1, 2, 3, 9, 4, 2], [1, 3, 2, 4, 2]) == sorted(licenses.align([1, 2, 3, 9, 4, 2], [1, 3, 2, 4, 2]))
     mit = licenses.TEMPLATES[0][1]
