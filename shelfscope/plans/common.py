@@ -11,7 +11,7 @@ from pyspark.sql.window import Window
 from shelfscope.operators.rollup import ROLLUP_KEYS, basket_brand_rollup
 from shelfscope.sources.lines import usable_lines
 from shelfscope.sources.shared import shared_folder
-from shelfscope.sources.tables import read_input
+from shelfscope.sources.tables import read_input, table_path, tasks_for
 
 
 BASKET = ["hshd_id", "transaction_fid"]
@@ -30,7 +30,8 @@ def lines(spark: SparkSession, data_dir: str, columns=None, where=None, dealt_by
     delivered = read_input(spark, data_dir, "purchase_lines")
     if where is not None:
         delivered = delivered.where(where)
-    return usable_lines(delivered, columns, dealt_by)
+    tasks = tasks_for(spark, table_path(data_dir, "purchase_lines")) if dealt_by else None
+    return usable_lines(delivered, columns, dealt_by, tasks)
 
 
 def baskets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from shelfscope.plans import common
+from shelfscope.sources import tables
 from shelfscope.sources.shared import shared_folder
 
 
@@ -24,3 +26,11 @@ def test_only_a_single_machine_gets_a_temporary_folder():
     for master in ("yarn", "spark://host:7077", "local-cluster[2,1,1024]"):
         with pytest.raises(ValueError, match="spark.checkpoint.dir"):
             shared_folder(session(master))
+
+
+def test_lines_are_dealt_to_more_tasks_as_their_table_grows(spark, sf_mid, monkeypatch):
+    path = f"{sf_mid}/purchase_lines.parquet"
+    monkeypatch.setattr(tables, "TASK_BYTES", tables.stored_bytes(spark, path) // 40)
+    tasks = tables.tasks_for(spark, path)
+    assert tasks >= 40
+    assert common.lines(spark, sf_mid, common.LOYALTY_LINE_COLUMNS, dealt_by=common.BASKET).rdd.getNumPartitions() == tasks
