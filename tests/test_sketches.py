@@ -57,3 +57,9 @@ def test_approx_category_reach(spark, folder):
     assert _within(total, "approx_hhs", "exact") == 0
     floor = per_category.groupBy("fis_quarter_id").agg(F.max("exact").alias("largest"))
     assert total.join(floor, "fis_quarter_id").where(F.col("approx_hhs") < 0.95 * F.col("largest")).count() == 0
+
+
+def test_sketches_read_the_stored_rollup(spark, sf_small):
+    """Both sides of the estimate come from one rollup, so the lines are not dealt out twice."""
+    files = penetration.approx_penetration_base(spark, sf_small).inputFiles()
+    assert files and not any("purchase_lines" in file for file in files)
