@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from shelfscope.functions.columns import ratio
 from shelfscope.operators import repeat
 from shelfscope.operators.rollup import basket_brand_rollup
-from shelfscope.sources.lines import LINE_COLUMNS, usable_lines
+from shelfscope.sources.lines import LINE_COLUMNS, is_usable, usable_lines
 from shelfscope.sources.lines_table import PARTITION, read_result_table, refresh_partitions, write_quarantine
 from shelfscope.sources.schemas import PURCHASE_LINES
 from shelfscope.sources.tables import path_exists
@@ -112,8 +112,10 @@ def handle_batch(
     batch = batch.persist()
     try:
         write_quarantine(batch, quarantine_path, label)
-        usable = usable_lines(batch).withColumn(BUCKET, F.pmod(F.xxhash64("hshd_id"), F.lit(buckets)).cast("int"))
-        touched = usable.groupBy(PARTITION).agg(F.sort_array(F.collect_set(BUCKET)).alias("parts")).collect()
+        bucket = F.pmod(F.xxhash64("hshd_id"), F.lit(buckets)).cast("int")
+        # Dealt out by their ids, lines are compared with each other and with the written ones in one place.
+        usable = usable_lines(batch, dealt_by=["line_id"]).withColumn(BUCKET, bucket)
+        touched = batch.where(is_usable()).withColumn(BUCKET, bucket).groupBy(PARTITION).agg(F.sort_array(F.collect_set(BUCKET)).alias("parts")).collect()
         parts = {row[PARTITION]: row["parts"] for row in touched}
         if path_exists(spark, lines_path):
             written = spark.read.schema(TABLE_SCHEMA).parquet(lines_path).where(_in_parts(parts))
