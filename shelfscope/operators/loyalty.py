@@ -40,11 +40,12 @@ def kept_groups(lines: DataFrame, period: str = "fis_quarter_id", min_category_v
     household's category lines before the keep filter, so a fully returned
     brand still adds its visit.
 
-    One chain, no second pass over the lines: lines already dealt out by
-    household and basket are not shuffled for the basket-brand aggregate, nor
-    for a window that credits each positive basket to
-    exactly one of its brand rows; summing the credits per household and
-    category gives the distinct category visits without a distinct count.
+    One chain, no second pass over the lines: a window credits each positive
+    basket to exactly one of its brand rows; summing the credits per household and
+    category gives the distinct category visits without a distinct count. Lines
+    already dealt out by household and category are not shuffled again, neither here
+    nor for the windows over a household's brands, so the parts they were dealt to
+    bound the memory of every step.
     """
     basket = ["hshd_id", "category", period, "transaction_fid"]
     per_basket = (

@@ -29,7 +29,7 @@ def growth_feature_table(spark: SparkSession, data_dir: str, pre_year: int | Non
     named = before.where(F.col("brand").isNotNull() & F.col("category").isNotNull())
     summary = repeat.brand_summary(before, YEAR)
     reach = penetration.adjusted_penetration(penetration.penetration_base(named, before, YEAR), summary, YEAR)
-    lines = common.yearly_lines(spark, data_dir, common.LOYALTY_LINE_COLUMNS, F.col("category").isNotNull(), common.BASKET)
+    lines = common.yearly_lines(spark, data_dir, common.LOYALTY_LINE_COLUMNS, F.col("category").isNotNull(), common.HOUSEHOLD)
     card = loyalty.loyalty_scorecard(loyalty.kept_groups(lines.where(F.col(YEAR) == pre_year), period=YEAR), period=YEAR)
     return growth.growth_features(baskets, summary, reach, card, pre_year, target_year)
 

@@ -23,7 +23,7 @@ def _groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def _loyalty_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     # NULL-category lines can only form NULL-category groups, which are never
     # reported, so they are dropped at the scan.
-    return common.lines(spark, data_dir, common.LOYALTY_LINE_COLUMNS, F.col("category").isNotNull(), common.BASKET)
+    return common.lines(spark, data_dir, common.LOYALTY_LINE_COLUMNS, F.col("category").isNotNull(), common.HOUSEHOLD)
 
 
 def household_brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def loyalty_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loyalty_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indexed loyalty scorecard with the fiscal year as the period."""
-    yearly = common.yearly_lines(spark, data_dir, common.LOYALTY_LINE_COLUMNS, F.col("category").isNotNull(), common.BASKET)
+    yearly = common.yearly_lines(spark, data_dir, common.LOYALTY_LINE_COLUMNS, F.col("category").isNotNull(), common.HOUSEHOLD)
     groups = loyalty.kept_groups(yearly, period="fis_year")
     return loyalty.category_index(loyalty.loyalty_scorecard(groups, period="fis_year"), period="fis_year")
 

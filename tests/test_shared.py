@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from shelfscope.plans import common
+from shelfscope.plans import common, loyalty
 from shelfscope.sources import tables
 from shelfscope.sources.shared import shared_folder
 
@@ -34,3 +34,10 @@ def test_lines_are_dealt_to_more_tasks_as_their_table_grows(spark, sf_mid, monke
     tasks = tables.tasks_for(spark, path)
     assert tasks >= 40
     assert common.lines(spark, sf_mid, common.LOYALTY_LINE_COLUMNS, dealt_by=common.BASKET).rdd.getNumPartitions() == tasks
+
+
+def test_household_figures_stay_in_the_parts_their_lines_were_dealt_to(spark, sf_mid, monkeypatch):
+    path = f"{sf_mid}/purchase_lines.parquet"
+    monkeypatch.setattr(tables, "TASK_BYTES", tables.stored_bytes(spark, path) // 40)
+    for figures in (loyalty.household_brand_summary, loyalty.household_brand_count, loyalty.household_brand_rank):
+        assert figures(spark, sf_mid).rdd.getNumPartitions() == tables.tasks_for(spark, path)
