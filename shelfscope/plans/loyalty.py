@@ -147,11 +147,10 @@ def favourite_brand_switching(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("hshd_id", "category", Q)
         .agg(F.array_sort(F.collect_set("brand")).alias("favourites"))
     )
-    now = favourites.join(previous_quarters(read_input(spark, data_dir, "fiscal_calendar")), Q)
-    before = favourites.select(
-        "hshd_id", "category", F.col(Q).alias("prev_quarter"), F.col("favourites").alias("before")
-    )
-    moves = now.join(before, ["hshd_id", "category", "prev_quarter"]).select(
+    earlier = Window.partitionBy("hshd_id", "category").orderBy(Q)
+    followed = favourites.select("*", F.lag(Q).over(earlier).alias("last_quarter"), F.lag("favourites").over(earlier).alias("before"))
+    calendar = previous_quarters(read_input(spark, data_dir, "fiscal_calendar"))
+    moves = followed.join(calendar, Q).where(F.col("last_quarter") == F.col("prev_quarter")).select(
         "hshd_id",
         "category",
         Q,

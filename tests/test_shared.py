@@ -41,3 +41,8 @@ def test_household_figures_stay_in_the_parts_their_lines_were_dealt_to(spark, sf
     monkeypatch.setattr(tables, "TASK_BYTES", tables.stored_bytes(spark, path) // 40)
     for figures in (loyalty.household_brand_summary, loyalty.household_brand_count, loyalty.household_brand_rank):
         assert figures(spark, sf_mid).rdd.getNumPartitions() == tables.tasks_for(spark, path)
+
+
+def test_favourites_are_followed_without_joining_households(spark, sf_mid):
+    plan = loyalty.favourite_brand_switching(spark, sf_mid)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(hshd_id") == 1
