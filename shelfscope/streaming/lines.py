@@ -28,21 +28,24 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscope.functions.columns import ratio
 from shelfscope.operators import repeat
 from shelfscope.operators.rollup import basket_brand_rollup
-from shelfscope.sources.lines import LINE_COLUMNS, is_usable, usable_lines
+from shelfscope.sources.lines import LINE_COLUMNS, is_usable
 from shelfscope.sources.lines_table import PARTITION, read_result_table, refresh_partitions, write_quarantine
 from shelfscope.sources.schemas import PURCHASE_LINES
-from shelfscope.sources.tables import path_exists
+from shelfscope.sources.tables import path_exists, tasks_for
 
 BATCH_COLUMN = "load_batch"
 BUCKET = "household_bucket"
 HOUSEHOLD_BUCKETS = 16
+#: Lines of a batch that one task compares with each other and with the written ones.
+TASK_LINES = 300_000
 TABLE_SCHEMA = T.StructType([*PURCHASE_LINES.fields, T.StructField(BUCKET, T.IntegerType()), T.StructField(BATCH_COLUMN, T.StringType())])
 
 
@@ -98,6 +101,22 @@ def _in_parts(parts: dict[int, list[int]]) -> Column:
     return reduce(Column.__or__, chosen, F.lit(False))
 
 
+def new_lines(usable: DataFrame, known: DataFrame | None, tasks: int) -> DataFrame:
+    """One row per line of a batch that the table does not have yet.
+
+    Both have the household bucket; ``known`` are the written lines to look up. Copies of
+    a line are identical, so they are found among the lines of one household in one
+    quarter. Dealt out that way once, lines are also ready to be written.
+    """
+    rows = usable.select(*LINE_COLUMNS, BUCKET, F.lit(False).alias("known"))
+    if known is not None:
+        rows = rows.unionByName(known.select("line_id", "hshd_id", PARTITION, BUCKET, F.lit(True).alias("known")), allowMissingColumns=True)
+    household = [PARTITION, BUCKET, "hshd_id"]
+    copies = Window.partitionBy(*household, "line_id").orderBy(F.col("known").desc())
+    dealt = rows.repartitionByRange(tasks, *household)
+    return dealt.withColumn("copy", F.row_number().over(copies)).where((F.col("copy") == 1) & ~F.col("known")).drop("copy", "known")
+
+
 def handle_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -109,21 +128,20 @@ def handle_batch(
 ) -> None:
     """Write one micro-batch and bring the results of its quarters up to date."""
     label = f"batch-{batch_id:012d}"
-    batch = batch.persist()
+    batch = batch.persist(StorageLevel.DISK_ONLY)  # leaves the memory to sorting, however much has arrived
     try:
         write_quarantine(batch, quarantine_path, label)
         bucket = F.pmod(F.xxhash64("hshd_id"), F.lit(buckets)).cast("int")
-        # Dealt out by their ids, lines are compared with each other and with the written ones in one place.
-        usable = usable_lines(batch, dealt_by=["line_id"]).withColumn(BUCKET, bucket)
-        touched = batch.where(is_usable()).withColumn(BUCKET, bucket).groupBy(PARTITION).agg(F.sort_array(F.collect_set(BUCKET)).alias("parts")).collect()
+        usable = batch.where(is_usable()).withColumn(BUCKET, bucket)
+        touched = usable.groupBy(PARTITION).agg(F.sort_array(F.collect_set(BUCKET)).alias("parts"), F.count("*").alias("lines")).collect()
         parts = {row[PARTITION]: row["parts"] for row in touched}
+        known = None
         if path_exists(spark, lines_path):
             written = spark.read.schema(TABLE_SCHEMA).parquet(lines_path).where(_in_parts(parts))
-            known = written.where(F.col(BATCH_COLUMN) != label).select("line_id")
-            usable = usable.join(known, "line_id", "left_anti")
+            known = written.where(F.col(BATCH_COLUMN) != label)
         (
-            usable.select(*LINE_COLUMNS, BUCKET, F.lit(label).alias(BATCH_COLUMN))
-            .hint("rebalance", F.col(PARTITION), F.col(BUCKET))  # few files for each, however large it is
+            new_lines(usable, known, 1 + sum(row["lines"] for row in touched) // TASK_LINES)
+            .withColumn(BATCH_COLUMN, F.lit(label))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION, BUCKET, BATCH_COLUMN)
@@ -136,7 +154,7 @@ def handle_batch(
     lines = spark.read.schema(TABLE_SCHEMA).parquet(lines_path).where(_in_parts(parts))
     figures_path = f"{lines_path.rstrip('/')}-brand-figures"
     (
-        brand_figures(lines)
+        brand_figures(lines.repartition(tasks_for(spark, lines_path), "hshd_id"))  # serves every aggregate by household
         .hint("rebalance", F.col(PARTITION), F.col(BUCKET))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -133,3 +133,12 @@ def test_a_batch_rebuilds_only_the_buckets_of_its_households(spark, scratch_dir)
     assert len(seen[0]) == len(seen[1]) == 8 and len(seen[1] - seen[0]) == 1
     total = spark.read.parquet(f"{scratch_dir}/totals").first()
     assert (total.brand_hhs, total.brand_units, float(total.brand_spend)) == (60, 60, 241)
+
+
+def test_copies_are_found_with_one_shuffle(spark):
+    # Made-up lines: one comes twice, one is in the table already, one is new.
+    rows = spark.createDataFrame([_line(i, 10, 100, "ACME", 1, "4.00", 1) for i in (1, 2, 2, 3)], PURCHASE_LINES)
+    rows = rows.withColumn(streaming.BUCKET, F.lit(0))
+    new = streaming.new_lines(rows, rows.where("line_id = 1"), tasks=3)
+    assert new._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted(r.line_id for r in new.collect()) == [2, 3]
