@@ -179,3 +179,11 @@ def test_chosen_slices_equal_the_same_slices_of_a_full_build(spark, scratch_dir)
     built = lines_table.read_result_table(spark, os.path.join(out, "penetration_denominator")).select(full.columns)
     chosen = full.where((F.col("category") == busiest.category) & (F.col("fis_quarter_id") == busiest.fis_quarter_id))
     assert_rows_equal(rows_of_spark(built), rows_of_spark(chosen))
+
+
+def test_jobs_share_lines_and_baskets_dealt_out_by_household(spark, sf_mid):
+    with jobs.shared_baskets(spark, sf_mid) as shared:
+        for table in shared:
+            table.count()
+            per_household = table.groupBy("fis_quarter_id", "hshd_id").count()
+            assert "Exchange " not in per_household._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
