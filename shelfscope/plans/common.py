@@ -16,6 +16,7 @@ from shelfscope.sources.tables import read_input, table_path, tasks_for
 
 BASKET = ["hshd_id", "transaction_fid"]
 HOUSEHOLD = ["hshd_id", "category"]
+HOUSEHOLD_QUARTER = [*HOUSEHOLD, "fis_quarter_id"]
 ROLLUP_LINE_COLUMNS = [*ROLLUP_KEYS, "net_spend_amt", "item_qty"]
 LOYALTY_LINE_COLUMNS = ["hshd_id", "transaction_fid", "fis_quarter_id", "category", "brand", "net_spend_amt", "item_qty"]
 

@@ -16,14 +16,15 @@ Q = "fis_quarter_id"
 HOUSEHOLD_KEYS = ["hshd_id", "category", Q, "brand"]
 
 
-def _groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loyalty.kept_groups(_loyalty_lines(spark, data_dir))
+def _groups(spark: SparkSession, data_dir: str, dealt_by=common.HOUSEHOLD_QUARTER) -> DataFrame:
+    return loyalty.kept_groups(_loyalty_lines(spark, data_dir, dealt_by))
 
 
-def _loyalty_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _loyalty_lines(spark: SparkSession, data_dir: str, dealt_by=common.HOUSEHOLD_QUARTER) -> DataFrame:
     # NULL-category lines can only form NULL-category groups, which are never
-    # reported, so they are dropped at the scan.
-    return common.lines(spark, data_dir, common.LOYALTY_LINE_COLUMNS, F.col("category").isNotNull(), common.HOUSEHOLD)
+    # reported, so they are dropped at the scan. Quarters are dealt out apart, since
+    # one household number may stand for very many buyers.
+    return common.lines(spark, data_dir, common.LOYALTY_LINE_COLUMNS, F.col("category").isNotNull(), dealt_by)
 
 
 def household_brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +142,7 @@ def favourite_brand_switching(spark: SparkSession, data_dir: str) -> DataFrame:
     to_brand) with the number of such households. Favourite sets are per
     household and category, so they hold at most the category's brands.
     """
-    ranked = loyalty.household_brand_rank(loyalty.engagement_shares(_groups(spark, data_dir)))
+    ranked = loyalty.household_brand_rank(loyalty.engagement_shares(_groups(spark, data_dir, common.HOUSEHOLD)))
     favourites = (
         ranked.where((F.col("product_rank") == 1) & F.col("brand").isNotNull())
         .groupBy("hshd_id", "category", Q)
