@@ -28,7 +28,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,14 +61,16 @@ def read_streamed_lines(spark: SparkSession, lines_path: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).parquet(lines_path).select(*LINE_COLUMNS)
 
 
-def brand_figures(lines: DataFrame) -> DataFrame:
+def brand_figures(lines: DataFrame, tasks: int) -> DataFrame:
     """Brand figures of whole household buckets, given their clean lines with the bucket.
 
+    Lines are dealt out to ``tasks`` tasks by household and quarter once, which serves every aggregate.
+
     One row per category, brand, quarter and bucket, and one without brand for each
     bucket, so that a bucket whose purchases were all returned is still written.
     """
     part = F.struct(PARTITION, BUCKET)
-    baskets = basket_brand_rollup(lines.withColumn("part", part), period="part")
+    baskets = basket_brand_rollup(lines.withColumn("part", part).repartition(tasks, "part", "hshd_id"), period="part")
     figures = repeat.brand_summary(baskets, period="part").drop("brand_repeatrate_adj")
     parts = lines.select(part.alias("part")).distinct()
     return figures.unionByName(parts, allowMissingColumns=True).select("*", "part.*").drop("part")
@@ -126,35 +127,35 @@ def handle_batch(
     results: dict[str, tuple[Callable[[DataFrame], DataFrame], str]],
     buckets: int = HOUSEHOLD_BUCKETS,
 ) -> None:
-    """Write one micro-batch and bring the results of its quarters up to date."""
+    """Write one micro-batch and bring the results of its quarters up to date.
+
+    Each step reads the arrived files again, and only the columns it needs: that takes
+    less time than to keep a copy of the batch.
+    """
     label = f"batch-{batch_id:012d}"
-    batch = batch.persist(StorageLevel.DISK_ONLY)  # leaves the memory to sorting, however much has arrived
-    try:
-        write_quarantine(batch, quarantine_path, label)
-        bucket = F.pmod(F.xxhash64("hshd_id"), F.lit(buckets)).cast("int")
-        usable = batch.where(is_usable()).withColumn(BUCKET, bucket)
-        touched = usable.groupBy(PARTITION).agg(F.sort_array(F.collect_set(BUCKET)).alias("parts"), F.count("*").alias("lines")).collect()
-        parts = {row[PARTITION]: row["parts"] for row in touched}
-        known = None
-        if path_exists(spark, lines_path):
-            written = spark.read.schema(TABLE_SCHEMA).parquet(lines_path).where(_in_parts(parts))
-            known = written.where(F.col(BATCH_COLUMN) != label)
-        (
-            new_lines(usable, known, 1 + sum(row["lines"] for row in touched) // TASK_LINES)
-            .withColumn(BATCH_COLUMN, F.lit(label))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION, BUCKET, BATCH_COLUMN)
-            .parquet(lines_path)
-        )
-    finally:
-        batch.unpersist()
+    write_quarantine(batch, quarantine_path, label)
+    bucket = F.pmod(F.xxhash64("hshd_id"), F.lit(buckets)).cast("int")
+    usable = batch.where(is_usable()).withColumn(BUCKET, bucket)
+    touched = usable.groupBy(PARTITION).agg(F.sort_array(F.collect_set(BUCKET)).alias("parts"), F.count("*").alias("lines")).collect()
+    parts = {row[PARTITION]: row["parts"] for row in touched}
+    known = None
+    if path_exists(spark, lines_path):
+        written = spark.read.schema(TABLE_SCHEMA).parquet(lines_path).where(_in_parts(parts))
+        known = written.where(F.col(BATCH_COLUMN) != label)
+    (
+        new_lines(usable, known, 1 + sum(row["lines"] for row in touched) // TASK_LINES)
+        .withColumn(BATCH_COLUMN, F.lit(label))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION, BUCKET, BATCH_COLUMN)
+        .parquet(lines_path)
+    )
     if not parts or not results:
         return
     lines = spark.read.schema(TABLE_SCHEMA).parquet(lines_path).where(_in_parts(parts))
     figures_path = f"{lines_path.rstrip('/')}-brand-figures"
     (
-        brand_figures(lines.repartition(tasks_for(spark, lines_path), "hshd_id"))  # serves every aggregate by household
+        brand_figures(lines, tasks_for(spark, lines_path))
         .hint("rebalance", F.col(PARTITION), F.col(BUCKET))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
