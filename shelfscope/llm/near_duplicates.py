@@ -12,8 +12,9 @@ Bands of coordinates bring similar texts together. Within a band, texts are firs
 compared with two centres and not with each other, so a group of any size gives a
 number of pairs in proportion to its members. Every pair is then verified on the
 whole texts, and verified pairs are joined to groups. What is left are texts that
-share a band but no group: their sketches, a few bits of every coordinate, are
-compared, and pairs that may be similar enough are verified too.
+share a band but no group. The sketch of such a text, a few bits of every coordinate,
+is compared with what the sketches of a whole group have in common. If it may be
+similar enough to a text of the group, it is verified with all of them at once.
 """
 
 from __future__ import annotations
@@ -33,8 +34,10 @@ from shelfscope.sources.shared import shared_folder
 SHINGLE_WORDS = 5
 LOW = np.uint64((1 << 52) - 1)
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-#: Texts of one band that a task compares with others at a time.
-PART_TEXTS = 4096
+#: Groups of one band that a task compares with texts at a time.
+PART_GROUPS = 4096
+#: Bytes of a group's texts, and of the texts compared with them, that a task holds at a time.
+BLOCK_BYTES = 4 << 20
 #: A signature has so many times the coordinates of the bands: sketches are the more exact the longer they are.
 SKETCH_TIMES = 2
 #: Bits of each coordinate in a sketch: other coordinates look alike once in 2 ** SKETCH_BITS times.
@@ -119,10 +122,13 @@ def sketch_words(coordinates: int) -> int:
     return -(-coordinates // 64)
 
 
-def differing_coordinates(first: list[Column], second: list[Column]) -> Column:
-    """In how many coordinates two sketches differ."""
-    words = len(first) // SKETCH_BITS
-    differ = [a.bitwiseXOR(b) for a, b in zip(first, second)]
+def differing_coordinates(sketch: list[Column], every: list[Column], some: list[Column]) -> Column:
+    """In how many coordinates at least a sketch differs from each of a group.
+
+    ``every``: bits set in all sketches of the group; ``some``: bits set in any.
+    """
+    words = len(sketch) // SKETCH_BITS
+    differ = [a.bitwiseAND(F.bitwise_not(b)).bitwiseOR(F.bitwise_not(a).bitwiseAND(c)) for a, b, c in zip(sketch, some, every)]
     return reduce(Column.__add__, (F.bit_count(reduce(Column.bitwiseOR, differ[word::words])) for word in range(words)))
 
 
@@ -213,42 +219,99 @@ def _pairs_with_centres(shared: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_between_groups(shared: DataFrame, member: DataFrame, least_similarity: float, coordinates: int) -> DataFrame:
-    """Pairs (src, dst) of texts that share a band, lie in different groups and may be similar enough.
+def _texts_near_groups(shared: DataFrame, member: DataFrame, least_similarity: float, coordinates: int) -> DataFrame:
+    """Texts and groups of others that share a band and may be similar enough: other, component and size of the group.
 
-    ``member``: node, component and the columns of the sketch. Pairs whose sketches
-    differ by four standard deviations more than those of texts just similar enough
-    are left out. Only texts outside the largest group of a band are compared with
-    its others, so that copies which already have found each other cost nothing. A
-    band with many texts is dealt out in parts.
+    ``member``: node, component, size of the component and the columns of the sketch.
+    A text is left out if its sketch differs from all in the group by four standard
+    deviations more than those of texts just similar enough. Of two groups, the texts
+    of the smaller one are compared with the larger one, so there is no row for each
+    pair of texts. A band with many groups is dealt out in parts.
     """
     bits = [x for x in member.columns if x.startswith("bits")]
     share = (1 - least_similarity) * (1 - 0.5**SKETCH_BITS)
     most = math.floor(coordinates * share + 4 * math.sqrt(coordinates * share * (1 - share)))
     held = shared.where("key % 2 = 0").select("node", "key").join(member.select("node", "component"), "node")
     mixed = (
-        held.groupBy("key", "component")
-        .agg(F.count("*").alias("n"))
+        held.select("key", "component")
+        .distinct()
         .groupBy("key")
-        .agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.sum("n").alias("size"), F.count("*").alias("groups"))
+        .agg(F.count("*").alias("groups"))
         .where("groups > 1")
-        .select("key", "largest", F.ceil(F.col("size") / PART_TEXTS).cast("int").alias("parts"))
+        .select("key", F.ceil(F.col("groups") / PART_GROUPS).cast("int").alias("parts"))
     )
-    held = held.join(mixed, "key").join(member.select("node", *bits), "node").checkpoint()
-    outside = held.where("component <> largest").select(
+    held = held.select("node", "key").join(mixed, "key").join(member.select("node", "component", "size", *bits), "node").checkpoint()
+    common = [f(x).alias(f"{name}_{x}") for name, f in (("every", F.bit_and), ("some", F.bit_or)) for x in bits]
+    groups = held.groupBy("key", "parts", "component", "size").agg(*common).withColumn("part", F.pmod(F.hash("component"), F.col("parts")))
+    others = held.select(
         "key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-        F.col("node").alias("other"), F.col("component").alias("other_component"), *(F.col(x).alias(f"other_{x}") for x in bits),
+        F.col("node").alias("other"), F.col("component").alias("other_component"), F.col("size").alias("other_size"), *bits,
     )
-    differing = differing_coordinates([F.col(x) for x in bits], [F.col(f"other_{x}") for x in bits])
+    differing = differing_coordinates(*([F.col(f"{name}{x}") for x in bits] for name in ("", "every_", "some_")))
     return (
-        held.withColumn("part", F.pmod(F.hash("node"), F.col("parts")))
-        .join(outside, ["key", "part"])
-        .where((F.col("component") != F.col("other_component")) & (differing <= most))
-        .select(F.least("node", "other").alias("src"), F.greatest("node", "other").alias("dst"))
+        groups.join(others, ["key", "part"])
+        .where((F.struct("size", "component") > F.struct("other_size", "other_component")) & (differing <= most))
+        .select("other", "component", "size")
         .distinct()
+        .checkpoint()
     )
 
 
+def similar_texts(first: pa.Table, second: pa.Table, least_similarity: float) -> pa.Table:
+    """Pairs (src, dst) of a text of ``first`` and one of ``second`` (node, text) with that weighted Jaccard similarity at least."""
+
+    def weights(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Every unit of weight, and the row of its text."""
+        regions, owners, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+        for part in blocks(texts["text"].combine_chunks()):
+            shingles = weighted_shingles(part)
+            regions.append(_regions(shingles))
+            owners.append((shingles >> np.uint64(52)).astype(np.int64) + at)
+            at += len(part)
+        return np.concatenate(regions), np.concatenate(owners)
+
+    (held, owner), (sought, seeker) = weights(first), weights(second)
+    order = np.argsort(held, kind="stable")
+    held, owner = held[order], owner[order]
+    size, limits = np.bincount(owner, minlength=len(first)), np.searchsorted(seeker, np.arange(len(second) + 1))
+    begin, end = np.searchsorted(held, sought, "left"), np.searchsorted(held, sought, "right")
+    rows, matches = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for i, (low, high) in enumerate(zip(limits[:-1], limits[1:])):
+        n = end[low:high] - begin[low:high]
+        places = np.arange(n.sum()) + (begin[low:high] - np.cumsum(n) + n).repeat(n)
+        common = np.bincount(owner[places], minlength=len(first))
+        alike = np.flatnonzero((common > 0) & (common / np.maximum(size + (high - low) - common, 1) >= least_similarity))
+        rows.append(alike)
+        matches.append(np.full(len(alike), i))
+    a, b = first["node"].to_numpy()[np.concatenate(rows)], second["node"].to_numpy()[np.concatenate(matches)]
+    return pa.table({"src": np.minimum(a, b), "dst": np.maximum(a, b)})
+
+
+def _alike_in_groups(near: DataFrame, documents: DataFrame, member: DataFrame, least_similarity: float) -> DataFrame:
+    """Pairs (src, dst) of the texts ``other`` with texts of their ``component`` in ``near`` that are similar enough.
+
+    ``member``: node, component, first_id and bytes of the text. Both sides are dealt
+    out in blocks, so a task holds a few megabytes however large a group is.
+    """
+    near = near.select("component", F.col("other").alias("node"))
+    others = near.join(member.select("node", "first_id", "bytes"), "node")
+    members = member.select("node", "component", "first_id", "bytes").join(near.select("component").distinct(), "component")
+    blocks_of = lambda rows, name: rows.groupBy("component").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).cast("int").alias(name))
+    dealt = blocks_of(members, "blocks").join(blocks_of(others, "other_blocks"), "component")
+
+    def in_blocks(rows: DataFrame, own: str, opposite: str) -> DataFrame:
+        """Each row in one of its own blocks, once for every block of the other side."""
+        texts = documents.select(F.col("doc_id").alias("first_id"), "text").join(rows.join(dealt, "component"), "first_id")
+        every = F.explode(F.sequence(F.lit(0), F.col(opposite) - 1)).alias(opposite[:-1])
+        block = F.pmod(F.xxhash64("node"), F.col(own)).cast("int").alias(own[:-1])
+        return texts.select(*(F.col(x).alias(x) for x in ("component", "node", "text")), block, every)
+
+    keys = ["component", "block", "other_block"]
+    compared = in_blocks(members, "blocks", "other_blocks").groupBy(*keys).cogroup(in_blocks(others, "other_blocks", "blocks").groupBy(*keys))
+    pairs = compared.applyInArrow(lambda a, b: similar_texts(a, b, least_similarity), "src long, dst long")
+    return pairs.distinct().checkpoint()
+
+
 def _alike(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, least_similarity: float) -> DataFrame:
     """The ``pairs`` (src, dst) whose whole texts are similar enough."""
     pairs = pairs.checkpoint()
@@ -280,10 +343,11 @@ def near_duplicate_groups(documents: DataFrame, least_similarity: float = 0.8, b
     """
     shared_folder(documents.sparkSession)
     keys = band_keys(F.col("text"), bands, rows)
-    sketched = documents.select("doc_id", keys.alias("keys")).select("doc_id", F.element_at("keys", -1).alias("node"), "keys").checkpoint()
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes")
+    sketched = documents.select("doc_id", size, keys.alias("keys")).select("doc_id", "bytes", F.element_at("keys", -1).alias("node"), "keys").checkpoint()
     coordinates = SKETCH_TIMES * bands * rows
     bits = [F.max(F.get("keys", F.lit(2 * bands + i))).alias(f"bits{i}") for i in range(SKETCH_BITS * sketch_words(coordinates))]
-    nodes = sketched.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), *bits)
+    nodes = sketched.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.max("bytes").alias("bytes"), *bits)
 
     met = sketched.where(F.size("keys") > 1).select("node", F.explode(F.slice("keys", 1, 2 * bands)).alias("key")).distinct()
     shared = _shared_keys(met).checkpoint()
@@ -291,8 +355,10 @@ def near_duplicate_groups(documents: DataFrame, least_similarity: float = 0.8, b
     components = connected_components(pairs).select(F.col("vertex").alias("node"), "component")
     member = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
 
-    found_apart = _pairs_between_groups(shared, member.drop("first_id", "copies"), least_similarity, coordinates)
-    bridges = _alike(found_apart, documents, nodes, least_similarity)
+    sized = member.join(member.groupBy("component").agg(F.count("*").alias("size")), "component").drop("first_id", "copies", "bytes")
+    near = _texts_near_groups(shared, sized, least_similarity, coordinates)
+    single = near.where("size = 1").select(F.least("other", "component").alias("src"), F.greatest("other", "component").alias("dst"))
+    bridges = _alike(single, documents, nodes, least_similarity).union(_alike_in_groups(near.where("size > 1"), documents, member, least_similarity))
     component_of = lambda end: member.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))
     joined = bridges.join(component_of("src"), "src").join(component_of("dst"), "dst")
     merged = connected_components(joined.select(F.col("src_component").alias("src"), F.col("dst_component").alias("dst")))

@@ -284,6 +284,33 @@ def test_few_pairs_of_a_large_group_are_verified(spark, monkeypatch):
     assert verified[1] < len(texts)
 
 
+def test_texts_just_unlike_a_large_group_make_no_pair_with_each_of_it(spark, monkeypatch):
+    """Copies with one edit form a group; those with seven edits are a little too far from all of it."""
+    original = prose(300).split()
+    texts = {}
+    for i in range(100):
+        w = list(original)
+        for at in rng.sample(range(10, 290, 10), 1 if i < 60 else 7):
+            w[at] = f"edit{i}"
+        texts[i] = " ".join(w)
+    verified, real = [], near_duplicates._alike
+    monkeypatch.setattr(near_duplicates, "_alike", lambda pairs, *rest: verified.append(pairs.count()) or real(pairs, *rest))
+    near, real_near = [], near_duplicates._texts_near_groups
+    monkeypatch.setattr(near_duplicates, "_texts_near_groups", lambda *args: near.append(real_near(*args)) or near[0])
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in groups} == {i: 0 if i < 60 else i for i in texts}
+    assert near[0].where("size > 1").count() == 40
+    assert verified[1] < 40 * 40
+
+
+def test_similar_texts_of_two_blocks():
+    first, second = ([" ".join(TEXTS[i].split()[at:]) for i in range(4) for at in range(start, 12, 3)] + [None, "one"] for start in (0, 1))
+    table = lambda texts, start: pa.table({"node": pa.array(range(start, start + len(texts)), pa.int64()), "text": pa.array(texts, pa.string())})
+    got = near_duplicates.similar_texts(table(first, 100), table(second, 0), 0.8).to_pydict()
+    alike = {(j, 100 + i) for i, a in enumerate(first) for j, b in enumerate(second) if a and b and _similarity(a, b) >= 0.8}
+    assert alike and set(zip(got["src"], got["dst"])) == alike and len(got["src"]) == len(alike)
+
+
 def test_similarity_of_many_pairs_at_once(spark):
     pairs = [(TEXTS[0], " ".join(TEXTS[0].split()[: 10 + i])) for i in range(40)] + [(None, ""), ("", "one"), (LONG, LONG + " more")]
     rows = spark.createDataFrame(pairs, "a string, b string").coalesce(1)
